@@ -31,6 +31,11 @@ def clean_callsign(c: Column | str) -> Column:
     return F.when(c.isNull() | (c == F.lit("")), F.lit("N/A")).otherwise(stripped)
 
 
+def _format(c: Column, pattern: str) -> Column:
+    """``format_number`` with a ``DecimalFormat`` pattern (no grouping)."""
+    return F.call_function("format_number", c, F.lit(pattern))
+
+
 def _special(c: Column) -> Column | None:
     return (
         F.when(F.isnan(c), F.lit("nan"))
@@ -47,45 +52,35 @@ def py_fixed(c: Column | str, decimals: int) -> Column:
     """
     c = _col(c).cast("double")
     pattern = "0" if decimals == 0 else "0." + "0" * decimals
-    return _special(c).otherwise(F.format_number(c, pattern))
+    return _special(c).otherwise(_format(c, pattern))
 
 
 def py_repr(c: Column | str) -> Column:
     """Python ``repr(float(x))``: shortest round-trip digits, '.0' kept.
 
-    Spark's double-to-string gives the same digits but switches to
-    exponent form outside [1e-3, 1e7) with Java spelling (``1.0E-5``);
-    Python uses exponent form outside [1e-4, 1e16) spelled ``1e-05``.
+    Inside Python's positional range (0 and 1e-4 <= |x| < 1e16)
+    ``DecimalFormat`` with optional fraction digits prints the same shortest
+    digits.  Outside it Python switches to exponent form (``1e-05``,
+    ``1.5e+16``), rebuilt here from Spark's own ``1.0E-5`` spelling.
     """
     c = _col(c).cast("double")
+    a = F.abs(c)
+    positional = _format(c, "0.0" + "#" * 24)
     s = c.cast("string")
-    body = F.regexp_replace(s, "^-", "")
-    sign = F.when(s.startswith("-"), F.lit("-")).otherwise(F.lit(""))
-    mant = F.regexp_extract(body, r"^([0-9.]+)E", 1)
-    e = F.regexp_extract(body, r"E(-?[0-9]+)$", 1).cast("int")
+    mant = F.regexp_extract(s, r"^-?([0-9.]+)E", 1)
+    e = F.regexp_extract(s, r"E(-?[0-9]+)$", 1).cast("int")
     digits_raw = F.regexp_replace(F.regexp_replace(mant, r"\.", ""), "0+$", "")
     digits = F.when(digits_raw == "", F.lit("0")).otherwise(digits_raw)
-    n = F.length(digits)
-    # 1e7 <= |x| < 1e16: all integer digits, zero padded, then the fraction.
-    positional_big = F.when(n <= e + 1, F.concat(F.rpad(digits, e + 1, "0"), F.lit(".0"))).otherwise(
-        F.concat(digits.substr(F.lit(1), e + 1), F.lit("."), digits.substr(e + 2, F.lit(400)))
-    )
-    # 1e-4 <= |x| < 1e-3: leading zeros after the point.
-    positional_small = F.concat(F.lit("0."), F.lpad(F.lit(""), -e - 1, "0"), digits)
     sci = F.concat(
+        F.when(c < 0, F.lit("-")).otherwise(F.lit("")),
         digits.substr(F.lit(1), F.lit(1)),
-        F.when(n > 1, F.concat(F.lit("."), digits.substr(F.lit(2), F.lit(400)))).otherwise(F.lit("")),
+        F.when(F.length(digits) > 1, F.concat(F.lit("."), digits.substr(F.lit(2), F.lit(400)))).otherwise(F.lit("")),
         F.lit("e"),
         F.when(e < 0, F.lit("-")).otherwise(F.lit("+")),
         F.lpad(F.abs(e).cast("string"), 2, "0"),
     )
-    exp_form = F.concat(
-        sign,
-        F.when((e >= 0) & (e < 16), positional_big)
-        .when((e < 0) & (e >= -4), positional_small)
-        .otherwise(sci),
-    )
-    return _special(c).when(F.instr(s, "E") > 0, exp_form).otherwise(s)
+    in_range = (c == F.lit(0.0)) | ((a >= F.lit(1e-4)) & (a < F.lit(1e16)))
+    return _special(c).when(in_range, positional).otherwise(sci)
 
 
 def js_fixed(c: Column | str, decimals: int) -> Column:
@@ -104,7 +99,7 @@ def js_fixed(c: Column | str, decimals: int) -> Column:
     away = F.signum(c) * (F.floor(F.abs(c) * step) + 1) / step
     return (
         F.when(F.isnan(c), F.lit("NaN"))
-        .when(c == F.lit(0.0), F.format_number(F.lit(0.0), pattern))
-        .when(is_tie, F.format_number(away, pattern))
-        .otherwise(F.format_number(c, pattern))
+        .when(c == F.lit(0.0), _format(F.lit(0.0), pattern))
+        .when(is_tie, _format(away, pattern))
+        .otherwise(_format(c, pattern))
     )

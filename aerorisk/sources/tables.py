@@ -31,4 +31,7 @@ def read_table_stream(spark: SparkSession, root: str, name: str, max_files_per_t
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(table_path(root, name))
+    # The file source needs a directory or a glob; a one-character class
+    # matches exactly the table's own name, whether it is a file or a folder.
+    path = table_path(root, name)
+    return reader.load(path[:-1] + "[" + path[-1] + "]")
