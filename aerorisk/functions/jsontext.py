@@ -11,15 +11,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Object text: optional white space, '{' ... '}', optional white space.
-_OBJECT_SHAPE = r"^[ \t\n\r]*\{[\s\S]*\}[ \t\n\r]*$"
+# JSON white space.
+_JSON_SPACE = " \t\n\r"
 # A bare non-finite number token in value position.
 _NON_FINITE = r"([:\[,][ \t\n\r]*)(?:NaN|-?Infinity)(?=[ \t\n\r]*[,}\]])"
 
 
+def object_shaped(text: Column) -> Column:
+    """Text that, white space aside, starts with '{' and ends with '}'."""
+    core = F.btrim(text, F.lit(_JSON_SPACE))
+    return core.startswith("{") & core.endswith("}")
+
+
 def is_json_object(text: Column | str) -> Column:
     """True when ``text`` parses as one JSON object, False otherwise (never NULL)."""
     t = F.col(text) if isinstance(text, str) else text
-    shaped = t.rlike(_OBJECT_SHAPE)
+    shaped = object_shaped(t)
     keys = F.json_object_keys(F.regexp_replace(t, _NON_FINITE, "$1null"))
     return F.coalesce(shaped & keys.isNotNull(), F.lit(False))

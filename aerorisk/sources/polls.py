@@ -23,26 +23,38 @@ OK_STATUS = 200
 def parse_polls(polls: DataFrame) -> DataFrame:
     """One row per poll_id with its parsed body and a rejection reason.
 
-    Adds ``body_v`` (variant or NULL), ``states_v`` (array<variant> or NULL),
-    ``poll_time`` and ``reason``: 'status', 'empty', 'malformed',
-    'no_states' or NULL for a decodable poll (an empty states list included).
+    Adds ``states_v`` (array<variant> or NULL), ``poll_time`` and ``reason``:
+    'status', 'empty', 'malformed', 'no_states' or NULL for a decodable poll
+    (an empty states list included).  Each body is parsed once, in its own
+    projection, and only for polls with status 200.
     """
     unique = polls.dropDuplicates(["poll_id"])
+    ok = F.col("status_code") == F.lit(OK_STATUS)
     # Bodies with NaN / Infinity tokens are valid to the producer; the variant
     # parser is strict, so those are retried with the tokens read as null.
-    body_v = parse_lenient(F.col("body"))
-    parsed = unique.withColumn("body_v", body_v)
-    is_object = F.coalesce(F.schema_of_variant(F.col("body_v")).startswith("OBJECT"), F.lit(False))
-    states_v = F.try_variant_get(F.col("body_v"), "$.states", "array<variant>")
-    parsed = parsed.withColumn("states_v", F.when(is_object, states_v))
+    parsed = unique.select(
+        "poll_id", "requested_at", "status_code",
+        (F.col("body").isNull() | F.col("body").rlike(r"^\s*$")).alias("_blank"),
+        F.when(ok, parse_lenient(F.col("body"))).alias("_v"),
+    )
+    parsed = parsed.select(
+        "poll_id", "requested_at", "status_code", "_blank", "_v",
+        F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False)).alias("_is_object"),
+    )
+    is_object = F.col("_is_object")
+    states_v = F.when(is_object, F.try_variant_get(F.col("_v"), "$.states", "array<variant>"))
+    poll_time = F.when(is_object, typed_value(F.try_variant_get(F.col("_v"), "$.time", "variant"), T.LongType()))
+    parsed = parsed.select(
+        "poll_id", "requested_at", "status_code", "_blank", "_is_object",
+        states_v.alias("states_v"), poll_time.alias("poll_time"),
+    )
     reason = (
-        F.when(F.col("status_code") != F.lit(OK_STATUS), F.lit("status"))
-        .when(F.col("body").isNull() | F.col("body").rlike(r"^\s*$"), F.lit("empty"))
-        .when(~is_object, F.lit("malformed"))
+        F.when(~ok, F.lit("status"))
+        .when(F.col("_blank"), F.lit("empty"))
+        .when(~F.col("_is_object"), F.lit("malformed"))
         .when(F.col("states_v").isNull(), F.lit("no_states"))
     )
-    poll_time = F.when(is_object, typed_value(F.try_variant_get(F.col("body_v"), "$.time", "variant"), T.LongType()))
-    return parsed.withColumn("reason", reason).withColumn("poll_time", poll_time)
+    return parsed.select("poll_id", "requested_at", "status_code", "states_v", "poll_time", reason.alias("reason"))
 
 
 def decode_position_polls(polls: DataFrame, fetch_time: Column | None = None) -> DataFrame:
@@ -58,15 +70,19 @@ def decode_position_polls(polls: DataFrame, fetch_time: Column | None = None) ->
         F.col("poll_time").alias("timestamp"),
         F.posexplode(F.col("states_v")).alias("position", "state_v"),
     )
-    arr = F.try_variant_get(F.col("state_v"), "$", "array<variant>")
+    # The state's element list once per state, then one typed read per field.
+    elements = exploded.select(
+        "poll_id", "timestamp", "position",
+        F.try_variant_get(F.col("state_v"), "$", "array<variant>").alias("_arr"),
+    )
     cols = []
     for i, (name, dtype) in enumerate(STATE_FIELDS):
-        value = typed_value(F.get(arr, i), dtype)
+        value = typed_value(F.get(F.col("_arr"), i), dtype)
         if name == "callsign":
             value = clean_callsign(value)
         cols.append(value.alias(name))
     clock = fetch_time if fetch_time is not None else F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-    return exploded.select(
+    return elements.select(
         "poll_id",
         F.col("position").cast("int").alias("position"),
         *cols,

@@ -16,9 +16,21 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Batch read of a landed table with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
+    """Batch read of a landed table with its declared schema.
+
+    Landed tables normally arrive as many files and row groups, so the scan
+    is already split across the cluster.  A table that arrives as fewer
+    splits than the cluster has cores (one large row group, say) would make
+    every narrow step after the scan single-threaded; with ``spread`` such a
+    scan is redistributed round-robin once.
+    """
+    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def read_table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerorisk.functions.jsontext import _OBJECT_SHAPE, is_json_object
+from aerorisk.functions.jsontext import is_json_object, object_shaped
 from aerorisk.sources.schemas import ENRICHED_RECORD, FLIGHT_RECORD
 
 FLIGHT_TOPIC = "flight-data"
@@ -43,19 +43,24 @@ def _with_corrupt(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField("_corrupt_record", T.StringType())])
 
 
-def _parse(value_text: Column, schema: T.StructType) -> tuple[Column, Column]:
-    """(parsed struct, is-object flag) with one full parse for clean rows.
+def _parsed_stage(messages: DataFrame, schema: T.StructType) -> DataFrame:
+    """Add ``_p`` (the parsed value) and ``_ok`` (value is one JSON object).
 
-    Rows the parser flags (bad text, or a field whose type did not fit) get a
-    second, strict key scan that tells the two apart.
+    The parse is its own projection so each message is parsed once: Catalyst
+    does not inline a non-trivial expression into a projection that uses it
+    several times.  Rows the parser flags (bad text, or a field whose type
+    did not fit) get a second, strict key scan that tells the two apart.
     """
-    parsed = F.from_json(value_text, _with_corrupt(schema), _JSON_OPTIONS)
+    base = [c for c in messages.columns if c != "value"]
+    staged = messages.select(*base, F.col("value").cast("string").alias("_text"))
+    staged = staged.select(*base, "_text", F.from_json(F.col("_text"), _with_corrupt(schema), _JSON_OPTIONS).alias("_p"))
+    text, parsed = F.col("_text"), F.col("_p")
     valid = (
         F.when(parsed.isNull(), F.lit(False))
-        .when(parsed["_corrupt_record"].isNull(), F.coalesce(value_text.rlike(_OBJECT_SHAPE), F.lit(False)))
-        .otherwise(is_json_object(value_text))
+        .when(parsed["_corrupt_record"].isNull(), F.coalesce(object_shaped(text), F.lit(False)))
+        .otherwise(is_json_object(text))
     )
-    return parsed, valid
+    return staged.select(*base, "_text", "_p", valid.alias("_ok"))
 
 
 def unique_messages(df: DataFrame, key: list[str] | None = None, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
@@ -85,11 +90,11 @@ def decode_flight_messages(messages: DataFrame, dedupe: bool = True) -> DataFram
     Columns: partition, offset, arrival_time, key_text, the 19 flight keys,
     and event_time (the poll time ``timestamp`` as a timestamp).
     """
-    text = F.col("value").cast("string")
-    parsed, valid = _parse(text, FLIGHT_RECORD)
+    staged = _parsed_stage(messages, FLIGHT_RECORD)
+    parsed, valid = F.col("_p"), F.col("_ok")
     fields = [F.when(valid, parsed[f.name]).alias(f.name) for f in FLIGHT_RECORD.fields]
-    out = messages.select(
-        *_message_columns(messages),
+    out = staged.select(
+        *_message_columns(staged),
         F.col("key").cast("string").alias("key_text"),
         *fields,
     ).withColumn("event_time", F.timestamp_seconds(F.col("timestamp")))
@@ -139,11 +144,11 @@ def decode_enriched_messages(messages: DataFrame, dedupe: bool = True, keep_vali
     ``keep_valid_flag`` a boolean ``decodable`` column tells whether the
     value was one JSON object (the dashboard views read only those).
     """
-    text = F.col("value").cast("string")
-    parsed, valid = _parse(text, ENRICHED_RECORD)
+    staged = _parsed_stage(messages, ENRICHED_RECORD)
+    parsed, valid = F.col("_p"), F.col("_ok")
     fields = [F.when(valid, _path(parsed, src)).alias(name) for name, src in ENRICHED_COLUMNS]
     extra = [valid.alias("decodable")] if keep_valid_flag else []
-    out = messages.select(*_message_columns(messages), *fields, *extra)
+    out = staged.select(*_message_columns(staged), *fields, *extra)
     if dedupe:
         out = unique_messages(out)
     return out.drop("topic") if "topic" in out.columns else out
@@ -161,18 +166,15 @@ def decodable_enriched(messages: DataFrame) -> DataFrame:
 def quarantine_messages(*topics: DataFrame) -> DataFrame:
     """Messages of any of the given landed topics whose value is not one JSON object.
 
-    Columns: topic, partition, offset, arrival_time, value_text.
+    Columns: topic, partition, offset, arrival_time, value_text.  The cheap
+    parse flags candidates; only those get the strict key scan.
     """
     out = None
     for df in topics:
-        text = F.col("value").cast("string")
-        rejected = df.select(
-            F.col("topic"),
-            F.col("partition"),
-            F.col("offset"),
-            F.col("timestamp").alias("arrival_time"),
-            text.alias("value_text"),
-        ).where(~is_json_object(F.col("value_text")))
+        staged = _parsed_stage(df.select("topic", "partition", "offset", "timestamp", "value"), T.StructType([]))
+        rejected = staged.where(~F.col("_ok")).select(
+            "topic", "partition", "offset", F.col("timestamp").alias("arrival_time"), F.col("_text").alias("value_text")
+        )
         out = rejected if out is None else out.unionByName(rejected)
     return unique_messages(out, MESSAGE_KEY)
 
