@@ -77,7 +77,7 @@ def py_repr(c: Column | str) -> Column:
         F.when(F.length(digits) > 1, F.concat(F.lit("."), digits.substr(F.lit(2), F.lit(400)))).otherwise(F.lit("")),
         F.lit("e"),
         F.when(e < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.lpad(F.abs(e).cast("string"), 2, "0"),
+        F.when(F.abs(e) < 10, F.concat(F.lit("0"), F.abs(e).cast("string"))).otherwise(F.abs(e).cast("string")),
     )
     in_range = (c == F.lit(0.0)) | ((a >= F.lit(1e-4)) & (a < F.lit(1e16)))
     return _special(c).when(in_range, positional).otherwise(sci)

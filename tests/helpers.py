@@ -41,10 +41,26 @@ def as_multiset(items: list[dict], columns: list[str]) -> Counter:
     return Counter(tuple(norm(r.get(c)) for c in columns) for r in items)
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-8, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b):
+        return all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same(actual: list[dict], expected: list[dict], columns: list[str]) -> None:
+    """Equal as multisets; floats equal to 9 significant digits, or within a
+    relative 1e-8 when summation order moved the last digit."""
     a, e = as_multiset(actual, columns), as_multiset(expected, columns)
     missing = e - a
     extra = a - e
+    for row in list(missing.elements()):
+        match = next((x for x in extra.elements() if _close(x, row)), None)
+        if match is not None:
+            missing[row] -= 1
+            extra[match] -= 1
+            missing, extra = +missing, +extra
     assert not missing and not extra, (
         f"{sum(missing.values())} expected rows missing, {sum(extra.values())} unexpected; "
         f"missing sample {list(missing)[:3]}; extra sample {list(extra)[:3]}"
