@@ -191,7 +191,7 @@ def current_aircraft_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flight_segments(spark: SparkSession, root: str) -> DataFrame:
-    return audits.flight_segments(audits.dedup_flight_reports(_raw(spark, root)))
+    return audits.flight_segments_from_messages(_raw(spark, root))
 
 
 def distinct_aircraft_per_country_day(spark: SparkSession, root: str) -> DataFrame:

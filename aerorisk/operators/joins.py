@@ -61,10 +61,11 @@ def join_weather_exact(
     Returns the state columns plus ``weather_columns`` of the chosen lookup.
     """
     weather_columns = weather_columns or WEATHER_COLUMNS
+    needed = list(dict.fromkeys(["request_id", "requested_at", *weather_columns]))
     w = weather.select(
         F.col("latitude").alias("_w_lat"),
         F.col("longitude").alias("_w_lon"),
-        *[F.col(c).alias(f"_w_{c}") for c in weather_columns],
+        *[F.col(c).alias(f"_w_{c}") for c in needed],
     )
     s = states.withColumn("_t", F.timestamp_seconds(F.col("timestamp")))
     cond = (

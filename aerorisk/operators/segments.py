@@ -24,6 +24,17 @@ DEFAULT_GAP_SECONDS = 1200
 DEFAULT_BUCKET_SECONDS = 3600
 
 
+def bucketed(df: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, key: str = "icao24",
+             time_col: str = "timestamp") -> DataFrame:
+    """Add ``_bucket`` and cluster rows by (key, bucket).
+
+    Steps keyed by (key, bucket, ...) after this need no further shuffle of
+    the rows, and one aircraft's history is spread over its buckets.
+    """
+    b = df.withColumn("_bucket", F.floor(F.col(time_col) / F.lit(bucket_seconds)).cast("bigint"))
+    return b.repartition(key, "_bucket")
+
+
 def flight_segments(
     reports: DataFrame,
     gap_seconds: int = DEFAULT_GAP_SECONDS,
@@ -35,11 +46,12 @@ def flight_segments(
     reports, airborne_reports, max_altitude.
 
     ``reports`` must hold one row per (key, time) (see ``dedup_flight_reports``).
+    When it already carries ``_bucket`` (from :func:`bucketed`) its
+    clustering is reused.
     """
-    r = reports.select(
-        key, time_col, "on_ground", "baro_altitude",
-        F.floor(F.col(time_col) / F.lit(bucket_seconds)).cast("bigint").alias("_bucket"),
-    )
+    if "_bucket" not in reports.columns:
+        reports = reports.withColumn("_bucket", F.floor(F.col(time_col) / F.lit(bucket_seconds)).cast("bigint"))
+    r = reports.select(key, time_col, "on_ground", "baro_altitude", "_bucket")
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(time_col)
     r = r.withColumn("_prev_in", F.lag(time_col).over(in_bucket))
 

@@ -16,6 +16,7 @@ from aerorisk.functions.timeutil import utc_date, utc_date_of_epoch, utc_hour
 from aerorisk.functions.units import FEET_PER_METRE, MPH_PER_MS_STREAM, altitude_band
 from aerorisk.operators.filters import airborne, enrichable, is_airborne
 from aerorisk.operators.keyed import pick_by_key
+from aerorisk.operators.segments import bucketed as _bucketed
 from aerorisk.operators.segments import flight_segments as _segments
 from aerorisk.sources.polls import parse_polls
 
@@ -89,6 +90,20 @@ def flight_segments(reports: DataFrame, gap_seconds: int = 1200) -> DataFrame:
     return _segments(reports, gap_seconds=gap_seconds)
 
 
+def flight_segments_from_messages(flights: DataFrame, gap_seconds: int = 1200) -> DataFrame:
+    """Segments straight from decoded messages with a single shuffle of the rows.
+
+    Rows are clustered by (icao24, hour) once; the dedup to one report per
+    (icao24, timestamp) is grouped by (icao24, hour, timestamp), which that
+    clustering already satisfies, and so are the segment windows.
+    """
+    keyed = flights.where(F.col("icao24").isNotNull() & F.col("timestamp").isNotNull())
+    clustered = _bucketed(keyed.select("icao24", "timestamp", "arrival_time", "partition", "offset", "on_ground",
+                                       "baro_altitude"))
+    reports = pick_by_key(clustered, ["icao24", "_bucket", "timestamp"], ARRIVAL_ORDER, ["on_ground", "baro_altitude"])
+    return _segments(reports, gap_seconds=gap_seconds)
+
+
 def distinct_aircraft_per_country_day(flights: DataFrame) -> DataFrame:
     """Exact distinct aircraft, reports and airborne reports per (country, UTC day).
 
@@ -257,22 +272,27 @@ def risk_by_country_daily(features: DataFrame) -> DataFrame:
 
 
 def weather_coverage_per_poll(polls: DataFrame, states: DataFrame, weather: DataFrame) -> DataFrame:
-    """Per decodable poll: states, eligible states, eligible states with weather."""
+    """Per decodable poll: states, eligible states, eligible states with weather.
+
+    Eligibility is a flag on the decoded states, the matched states come
+    from the exact weather join, and the three counts are one aggregation
+    per poll; polls whose states list is empty are kept with zeros.
+    """
+    from aerorisk.operators.filters import is_enrichable
     from aerorisk.operators.joins import join_weather_exact
 
-    decodable = parse_polls(polls).where(F.col("reason").isNull()).select("poll_id", F.col("poll_time"))
-    per_poll = states.groupBy("poll_id").agg(
+    flagged = states.select("poll_id", "position", "latitude", "longitude", "timestamp",
+                            is_enrichable().alias("_eligible"))
+    matched = join_weather_exact(
+        flagged.where("_eligible").drop("_eligible"), weather, weather_columns=["request_id"]
+    ).select("poll_id", "position", F.lit(True).alias("_matched"))
+    counts = flagged.join(matched, ["poll_id", "position"], "left").groupBy("poll_id").agg(
         F.count(F.lit(1)).alias("states"),
+        F.count_if(F.col("_eligible")).alias("eligible"),
+        F.count_if(F.coalesce(F.col("_matched"), F.lit(False))).alias("matched"),
     )
-    eligible = enrichable(states).select("poll_id", "position", "latitude", "longitude", "timestamp")
-    eligible_counts = eligible.groupBy("poll_id").agg(F.count(F.lit(1)).alias("eligible"))
-    matched = join_weather_exact(eligible, weather, weather_columns=["request_id", "requested_at"])
-    matched_counts = matched.groupBy("poll_id").agg(F.count(F.lit(1)).alias("matched"))
-    out = (
-        decodable.join(per_poll, "poll_id", "left")
-        .join(eligible_counts, "poll_id", "left")
-        .join(matched_counts, "poll_id", "left")
-    )
+    decodable = parse_polls(polls).where(F.col("reason").isNull()).select("poll_id", "poll_time")
+    out = decodable.join(counts, "poll_id", "left")
     states_c = F.coalesce("states", F.lit(0)).cast("bigint")
     eligible_c = F.coalesce("eligible", F.lit(0)).cast("bigint")
     matched_c = F.coalesce("matched", F.lit(0)).cast("bigint")
