@@ -204,10 +204,22 @@ def write_snapshots(enriched: DataFrame, path: str) -> None:
 
 
 def write_feature_csv(features: DataFrame, path: str) -> None:
-    """The feature table as CSV with a header row and no index column."""
+    """The feature table as CSV with a header row and no index column.
+
+    Empty text is written quoted (``""``) and a missing value as nothing, so
+    the two stay distinct.
+    """
     features.write.mode("overwrite").option("header", "true").csv(path)
 
 
+def read_feature_csv(spark, path: str, schema=None) -> DataFrame:
+    """Read a feature CSV back exactly: ``""`` is empty text, a bare empty field NULL."""
+    from aerorisk.sources.schemas import FEATURE_TABLE
+
+    reader = spark.read.schema(schema or FEATURE_TABLE).option("header", "true").option("nullValue", "\u0000")
+    return reader.csv(path)
+
+
 def run_collector(
     polls: DataFrame,
     weather_responses: DataFrame,

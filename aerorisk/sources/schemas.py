@@ -145,3 +145,29 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "collection_files": COLLECTION_FILE_ROW,
     "airports": AIRPORT_ROW,
 }
+
+# The collector's flat feature table, in export order.
+FEATURE_TABLE = T.StructType(
+    [
+        T.StructField("callsign", T.StringType()),
+        T.StructField("origin_country", T.StringType()),
+        T.StructField("latitude", T.DoubleType()),
+        T.StructField("longitude", T.DoubleType()),
+        T.StructField("altitude_m", T.DoubleType()),
+        T.StructField("velocity_ms", T.DoubleType()),
+        T.StructField("vertical_rate_ms", T.DoubleType()),
+        T.StructField("heading_deg", T.DoubleType()),
+        T.StructField("temperature_c", T.DoubleType()),
+        T.StructField("humidity_pct", T.IntegerType()),
+        T.StructField("pressure_hpa", T.DoubleType()),
+        T.StructField("wind_speed_ms", T.DoubleType()),
+        T.StructField("wind_gusts_ms", T.DoubleType()),
+        T.StructField("cloud_cover_pct", T.IntegerType()),
+        T.StructField("precipitation_mm", T.DoubleType()),
+        T.StructField("weather_condition", T.StringType()),
+        T.StructField("delay_risk", T.StringType()),
+        T.StructField("delay_probability", T.DoubleType()),
+        T.StructField("timestamp", T.LongType()),
+        T.StructField("fetch_time", T.StringType()),
+    ]
+)

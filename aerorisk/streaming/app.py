@@ -13,9 +13,9 @@ import argparse
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from aerorisk.operators.windows import risk_stats_ordered, top_country_windows
 from aerorisk.streaming import jobs
 
 log = logging.getLogger(__name__)
@@ -39,9 +39,9 @@ def start_analytics(
     alerts = jobs.high_risk_alerts(enriched_messages)
     if results_root is None:
         return [
-            jobs.start_console(country, f"{root}/country_stats", "complete", [F.col("flight_count").desc()], 10,
+            jobs.start_console(country, f"{root}/country_stats", "complete", top_country_windows, 10,
                                country_trigger, "country_stats"),
-            jobs.start_console(risk, f"{root}/risk_stats", "complete", [F.col("risk_level").asc_nulls_first()], 20,
+            jobs.start_console(risk, f"{root}/risk_stats", "complete", risk_stats_ordered, 20,
                                risk_trigger, "risk_stats"),
             jobs.start_console(alerts, f"{root}/alerts", "append", None, 20, alert_trigger, "high_risk_alerts"),
         ]

@@ -10,7 +10,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-import reference as ref
+import bruteforce as ref
 from aerorisk import jobs
 from helpers import assert_same, rows
 

@@ -10,7 +10,7 @@ import pytest
 from aerorisk import jobs
 from aerorisk.oracles import ORACLE_SQL
 from helpers import assert_same, rows
-from reference import micros
+from bruteforce import micros
 
 TABLES = ["flight_messages", "enriched_messages", "position_polls", "weather_responses", "collection_files", "airports"]
 JOBS = {
