@@ -1,9 +1,9 @@
 """Recognising message text that is one JSON object.
 
 A message is usable when its text is a single JSON object: ``{}`` counts,
-cut text, ``{bad``, arrays, scalars and empty text do not.  ``NaN`` and
-``Infinity`` number tokens are accepted (the producers write them), so they
-are neutralised before the strict key scan.
+cut text, ``{bad``, single-quoted text, arrays, scalars and empty text do
+not.  ``NaN`` and ``Infinity`` number tokens and repeated keys are accepted,
+as the producers' JSON library accepts them.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 # JSON white space.
 _JSON_SPACE = " \t\n\r"
-# A bare non-finite number token in value position.
-_NON_FINITE = r"([:\[,][ \t\n\r]*)(?:NaN|-?Infinity)(?=[ \t\n\r]*[,}\]])"
+# A bare non-finite number token in value position (token captured as group 2).
+_NON_FINITE_TOKEN = r"([:\[,][ \t\n\r]*)(NaN|-?Infinity)(?=[ \t\n\r]*[,}\]])"
 
 
 def object_shaped(text: Column) -> Column:
@@ -23,9 +23,21 @@ def object_shaped(text: Column) -> Column:
     return core.startswith("{") & core.endswith("}")
 
 
+# One text field: any JSON value fits a text field, so the parser flags a
+# record only when the text does not parse (and, with a field to fill, it
+# reads every token).  Strict JSON, except NaN / Infinity number tokens.
+_PROBE_SCHEMA = "probe string, _corrupt_record string"
+_PROBE_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_corrupt_record",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "true",
+}
+
+
 def is_json_object(text: Column | str) -> Column:
     """True when ``text`` parses as one JSON object, False otherwise (never NULL)."""
     t = F.col(text) if isinstance(text, str) else text
-    shaped = object_shaped(t)
-    keys = F.json_object_keys(F.regexp_replace(t, _NON_FINITE, "$1null"))
-    return F.coalesce(shaped & keys.isNotNull(), F.lit(False))
+    probe = F.from_json(t, _PROBE_SCHEMA, _PROBE_OPTIONS)
+    parsed = probe.isNotNull() & probe["_corrupt_record"].isNull()
+    return F.coalesce(object_shaped(t) & parsed, F.lit(False))

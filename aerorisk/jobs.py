@@ -370,6 +370,21 @@ def dashboard_state_stream(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def top_country_windows(spark: SparkSession, root: str) -> DataFrame:
+    """The ten busiest (country, 30-second window) pairs, as the country
+    stream's console shows them."""
+    from aerorisk.operators.windows import top_country_windows as top
+
+    return top(country_stats_stream(spark, root))
+
+
+def risk_stats_ordered(spark: SparkSession, root: str) -> DataFrame:
+    """Risk windows in the risk stream's console order: level, then window."""
+    from aerorisk.operators.windows import risk_stats_ordered as ordered
+
+    return ordered(risk_stats_stream(spark, root))
+
+
 def stream_analytics_app(spark: SparkSession, root: str) -> DataFrame:
     """Start the three analytics streams together on the landed topics, wait
     for all, and report each stream's final result size."""

@@ -27,8 +27,12 @@ def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -
     """
     df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
     if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        try:
+            cores = spark.sparkContext.defaultParallelism
+            splits = df.rdd.getNumPartitions()
+        except Exception:
+            return df
+        if splits < cores:
             df = df.repartition(cores)
     return df
 

@@ -171,7 +171,9 @@ def quarantine_messages(*topics: DataFrame) -> DataFrame:
     """
     out = None
     for df in topics:
-        staged = _parsed_stage(df.select("topic", "partition", "offset", "timestamp", "value"), T.StructType([]))
+        # A real record schema makes the parser read every token (an empty one
+        # lets it skip text it would reject).
+        staged = _parsed_stage(df.select("topic", "partition", "offset", "timestamp", "value"), FLIGHT_RECORD)
         rejected = staged.where(~F.col("_ok")).select(
             "topic", "partition", "offset", F.col("timestamp").alias("arrival_time"), F.col("_text").alias("value_text")
         )
