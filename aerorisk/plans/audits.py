@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from aerorisk.functions.risk import assess
 from aerorisk.functions.timeutil import utc_date, utc_date_of_epoch, utc_hour
 from aerorisk.functions.units import FEET_PER_METRE, MPH_PER_MS_STREAM, altitude_band
-from aerorisk.operators.filters import airborne, enrichable, is_airborne
+from aerorisk.operators.filters import airborne, is_airborne
 from aerorisk.operators.keyed import pick_by_key
 from aerorisk.operators.segments import bucketed as _bucketed
 from aerorisk.operators.segments import flight_segments as _segments

@@ -42,12 +42,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     when neither is set, registers a fresh local temporary folder, which is
     only suitable for a single-machine run.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
+    if not root and context is not None:
+        root = context.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="aerorisk-checkpoints-")
         log.warning("spark.checkpoint.dir is not set; using local folder %s", root)
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
+        if context is not None:
+            context.setCheckpointDir(root)
+            root = context.getCheckpointDir() or root
     return root.rstrip("/")
 
 

@@ -8,7 +8,6 @@ from collections import Counter, defaultdict
 from datetime import datetime, timezone
 
 import pytest
-from pyspark.sql import functions as F
 
 import bruteforce as ref
 from aerorisk import jobs
@@ -493,4 +492,3 @@ def test_no_python_udf_in_core_plans(spark, sf01):
         plan = job(spark, sf01)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    assert F is not None
