@@ -37,12 +37,21 @@ def split_topic(spark, root, table, folder):
             part = part.where(F.col("_us") <= edges[i + 1])
         part.drop("_us").coalesce(1).write.mode("overwrite").parquet(f"{staged}/part={i}")
 
+    published = set()
+
     def publish(i):
-        spark.read.parquet(f"{staged}/part={i}").write.mode("append").parquet(f"{folder}/input")
+        if i not in published:
+            spark.read.parquet(f"{staged}/part={i}").write.mode("append").parquet(f"{folder}/input")
+            published.add(i)
 
     return publish
 
 
+def publish_all(publish):
+    for i in range(PARTS):
+        publish(i)
+
+
 def stream_of(spark, folder):
     return spark.readStream.schema(TOPIC_ROW).option("maxFilesPerTrigger", "1").parquet(f"{folder}/input")
 
@@ -82,7 +91,8 @@ def test_country_stats_stream_restart_equals_batch(spark, sf01, flight_folder):
 
 
 def test_watermarked_stream_bounds(spark, sf01, flight_folder):
-    folder, _ = flight_folder
+    folder, publish = flight_folder
+    publish_all(publish)
     q = start_table(sjobs.country_stats_watermarked(stream_of(spark, folder)), f"{folder}/chk_wm", f"{folder}/out_wm",
                     "update", key=["origin_country", "window_start"])
     q.processAllAvailable()
@@ -104,7 +114,8 @@ def test_alert_stream_restart_has_no_loss_or_repeat(spark, sf01, enriched_folder
 
 
 def test_risk_stats_stream(spark, sf01, enriched_folder):
-    folder, _ = enriched_folder
+    folder, publish = enriched_folder
+    publish_all(publish)
     q = start_table(sjobs.risk_stats(stream_of(spark, folder)), f"{folder}/chk_risk", f"{folder}/out_risk", "complete")
     q.processAllAvailable()
     q.stop()
@@ -114,7 +125,8 @@ def test_risk_stats_stream(spark, sf01, enriched_folder):
 
 
 def test_dashboard_fold_equals_batch_views(spark, sf01, enriched_folder):
-    folder, _ = enriched_folder
+    folder, publish = enriched_folder
+    publish_all(publish)
     q = start_dashboard(stream_of(spark, folder), f"{folder}/chk_dash", f"{folder}/dash")
     q.processAllAvailable()
     q.stop()
@@ -131,10 +143,44 @@ def test_dashboard_fold_equals_batch_views(spark, sf01, enriched_folder):
 
 
 def test_aircraft_state_upsert_equals_batch(spark, sf01, flight_folder):
-    folder, _ = flight_folder
+    folder, publish = flight_folder
+    publish_all(publish)
     q = start_aircraft_state(stream_of(spark, folder), f"{folder}/chk_state", f"{folder}/state")
     q.processAllAvailable()
     q.stop()
     got = final_state(VersionedTable(f"{folder}/state").read(spark))
     exp = audits.current_aircraft_state(decode_flight_messages(read_table(spark, sf01, "flight_messages")))
     assert_same(rows(got), rows(exp), exp.columns)
+
+
+def test_watermark_keeps_report_exactly_at_the_delay(spark, tmp_path):
+    import json
+    from datetime import datetime, timezone
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    # made-up reports: one at t, then one exactly ten minutes behind it
+    def write(name, times, first_offset):
+        vals = [json.dumps({"icao24": f"x{first_offset + k}", "origin_country": "X", "on_ground": False,
+                            "timestamp": t, "baro_altitude": 1.0, "velocity": 1.0}).encode() for k, t in enumerate(times)]
+        n = len(vals)
+        pq.write_table(pa.table({
+            "key": pa.array([b"k"] * n), "value": pa.array(vals, pa.binary()), "topic": ["flight-data"] * n,
+            "partition": pa.array([0] * n, pa.int32()), "offset": pa.array(range(first_offset, first_offset + n), pa.int64()),
+            "timestamp": pa.array([datetime(2026, 3, 2, tzinfo=timezone.utc)] * n, pa.timestamp("us", tz="UTC")),
+            "timestampType": pa.array([0] * n, pa.int32()),
+        }), f"{tmp_path}/in/{name}.parquet")
+
+    (tmp_path / "in").mkdir()
+    t = 1772410600
+    write("a", [t], 0)
+    source = spark.readStream.schema(TOPIC_ROW).option("maxFilesPerTrigger", "1").parquet(f"{tmp_path}/in")
+    q = start_table(sjobs.country_stats_watermarked(source), f"{tmp_path}/chk", f"{tmp_path}/out", "update",
+                    key=["origin_country", "window_start"])
+    q.processAllAvailable()
+    write("b", [t - 600], 1)
+    q.processAllAvailable()
+    q.stop()
+    counts = {r["window_start"]: r["flight_count"] for r in rows(read_result(spark, f"{tmp_path}/out", "update"))}
+    assert sum(counts.values()) == 2
