@@ -62,26 +62,32 @@ def _responses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_flight_messages_job(spark: SparkSession, root: str) -> DataFrame:
+    """Raw-topic messages as typed flight columns; undecodable ones as all-NULL rows."""
     return _raw(spark, root)
 
 
 def decode_enriched_messages_job(spark: SparkSession, root: str) -> DataFrame:
+    """Enriched-topic messages as flat flight, weather and assessment columns."""
     return _enriched(spark, root)
 
 
 def decode_position_polls_job(spark: SparkSession, root: str) -> DataFrame:
+    """One typed row per reported aircraft state of every decodable poll."""
     return _states(spark, root)
 
 
 def decode_weather_responses_job(spark: SparkSession, root: str) -> DataFrame:
+    """One row per successful weather lookup, renamed, with the code's category."""
     return _weather(spark, root)
 
 
 def quarantine_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Messages of both topics that are not one JSON object, kept for inspection."""
     return _quarantine_messages(read_table(spark, root, "flight_messages"), read_table(spark, root, "enriched_messages"))
 
 
 def quarantine_position_polls(spark: SparkSession, root: str) -> DataFrame:
+    """Polls that yield no states, with the first reason that applies."""
     return _quarantine_position_polls(_polls(spark, root))
 
 
@@ -89,85 +95,105 @@ def quarantine_position_polls(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrichable_flights(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded states that can take weather: not on the ground, positioned."""
     return collector.enrichable_flights(_states(spark, root))
 
 
 def flights_in_box(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded states inside the polled continental box (edges included)."""
     return collector.flights_in_box(_states(spark, root))
 
 
 def stride_sample(spark: SparkSession, root: str) -> DataFrame:
+    """The collector's front-biased strided sample of 20 enrichable states per poll."""
     return collector.sampled_flights(_states(spark, root), collector.DEFAULT_SAMPLE).select("poll_id", "position", "rank")
 
 
 def stride_sample_strict(spark: SparkSession, root: str) -> DataFrame:
+    """The producer's sample of ten per poll; polls with fewer yield nothing."""
     return collector.sampled_flights(_states(spark, root), collector.PRODUCER_SAMPLE, strict=True).select(
         "poll_id", "position", "rank"
     )
 
 
 def flight_weather_join(spark: SparkSession, root: str) -> DataFrame:
+    """Each state with the lookup at its exact position within a minute after the poll."""
     return collector.flight_weather_join(_states(spark, root), _weather(spark, root))
 
 
 def collect_enriched_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The batch collector's enriched, scored sample (30 per poll)."""
     return collector.collect_enriched_snapshot(_polls(spark, root), _responses(spark, root))
 
 
 def feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """The collector's flat 20-column feature table with units in the names."""
     enriched = collector.enriched_sample(_polls(spark, root), _responses(spark, root), collector.COLLECTOR_SAMPLE)
     return collector.feature_table(enriched)
 
 
 def feature_preview(spark: SparkSession, root: str) -> DataFrame:
+    """The first ten feature rows of each poll, as the collector previews them."""
     return collector.feature_preview(collector.collect_enriched_snapshot(_polls(spark, root), _responses(spark, root)))
 
 
 def high_risk_examples(spark: SparkSession, root: str) -> DataFrame:
+    """The first three HIGH flights of each poll, as the collection summary prints them."""
     return collector.high_risk_examples(collector.collect_enriched_snapshot(_polls(spark, root), _responses(spark, root)))
 
 
 def publish_flight_topic(spark: SparkSession, root: str) -> DataFrame:
+    """Every decoded state as a keyed JSON message for the raw topic."""
     return producer.publish_flight_topic(_polls(spark, root))
 
 
 def publish_enriched_topic(spark: SparkSession, root: str) -> DataFrame:
+    """The producer's enriched, scored sample as keyed JSON for the enriched topic."""
     return producer.publish_enriched_topic(_polls(spark, root), _responses(spark, root))
 
 
 def weather_coverage_per_poll(spark: SparkSession, root: str) -> DataFrame:
+    """Per poll: states, eligible states, and eligible states that found weather."""
     return audits.weather_coverage_per_poll(_polls(spark, root), _states(spark, root), _weather(spark, root))
 
 
 def poll_failures_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily feed health: polls landed, decoded and rejected by reason, states delivered."""
     return audits.poll_failures_daily(_polls(spark, root), _states(spark, root))
 
 
 def flight_preview(spark: SparkSession, root: str) -> DataFrame:
+    """The first states of each poll as the flight listing prints them."""
     return weather_views.flight_preview(_states(spark, root))
 
 
 def assess_weather_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Every lookup scored with the seven ordered rules (the last firing rule wins)."""
     return weather_views.assess_weather_risk(_weather(spark, root))
 
 
 def assess_weather_risk_max_severity(spark: SparkSession, root: str) -> DataFrame:
+    """Every lookup scored keeping the most severe level any rule sets."""
     return weather_views.assess_weather_risk_max_severity(_weather(spark, root))
 
 
 def weather_report(spark: SparkSession, root: str) -> DataFrame:
+    """Readable report columns per lookup, optional lines only when present."""
     return weather_views.weather_report(_weather(spark, root))
 
 
 def airport_conditions(spark: SparkSession, root: str) -> DataFrame:
+    """Each named airport's newest lookup and assessment; airports without one kept."""
     return weather_views.airport_conditions(read_table(spark, root, "airports"), _weather(spark, root))
 
 
 def airport_risk_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """The risk level at each airport for every lookup made there."""
     return weather_views.airport_risk_timeline(read_table(spark, root, "airports"), _weather(spark, root))
 
 
 def flight_weather_asof(spark: SparkSession, root: str) -> DataFrame:
+    """Each airborne report with the newest lookup in its grid cell within an hour."""
     return weather_views.flight_weather_asof(_raw(spark, root), _weather(spark, root))
 
 
@@ -175,42 +201,52 @@ def flight_weather_asof(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flight_features(spark: SparkSession, root: str) -> DataFrame:
+    """Airborne raw reports with altitude in feet, speed in mph and an altitude band."""
     return audits.flight_features(_raw(spark, root))
 
 
 def altitude_band_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Airborne reports per country and altitude band."""
     return audits.altitude_band_counts(audits.flight_features(_raw(spark, root)))
 
 
 def dedup_flight_reports(spark: SparkSession, root: str) -> DataFrame:
+    """One report per aircraft and poll time; the earliest arrival wins."""
     return audits.dedup_flight_reports(_raw(spark, root))
 
 
 def current_aircraft_state(spark: SparkSession, root: str) -> DataFrame:
+    """The latest known report of every aircraft."""
     return audits.current_aircraft_state(_raw(spark, root))
 
 
 def flight_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Each aircraft's reports split into segments at gaps of more than 20 minutes."""
     return audits.flight_segments_from_messages(_raw(spark, root))
 
 
 def distinct_aircraft_per_country_day(spark: SparkSession, root: str) -> DataFrame:
+    """Exact distinct aircraft, reports and airborne reports per country and day."""
     return audits.distinct_aircraft_per_country_day(_raw(spark, root))
 
 
 def approx_distinct_aircraft_per_country_day(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch-based distinct aircraft per country and day (within 10 %)."""
     return audits.approx_distinct_aircraft_per_country_day(_raw(spark, root))
 
 
 def altitude_quantiles_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile altitude per country."""
     return audits.altitude_quantiles_by_country(_raw(spark, root))
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """How late both topics land against their poll time, per topic and hour."""
     return audits.late_arrivals(_raw(spark, root), _enriched(spark, root))
 
 
 def ingest_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Raw and enriched messages per poll time with running totals."""
     return producer.ingest_totals(_raw(spark, root), _enriched(spark, root))
 
 
@@ -218,66 +254,82 @@ def ingest_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def running_risk_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard totals: all decodable enriched records and per stored level."""
     return dashboard.running_risk_totals(_decodable(spark, root))
 
 
 def country_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Decodable enriched records per country with the country's first arrival."""
     return dashboard.country_counts(_decodable(spark, root))
 
 
 def top_countries(spark: SparkSession, root: str) -> DataFrame:
+    """The five countries with most enriched records; ties to the first seen."""
     return dashboard.top_countries(dashboard.country_counts(_decodable(spark, root)))
 
 
 def alert_cards(spark: SparkSession, root: str) -> DataFrame:
+    """An alert card for every HIGH enriched record, with the dashboard's defaults."""
     return dashboard.alert_cards(_decodable(spark, root))
 
 
 def latest_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most recently arrived alert cards, oldest first."""
     return dashboard.latest_alerts(dashboard.alert_cards(_decodable(spark, root)))
 
 
 def activity_rows(spark: SparkSession, root: str) -> DataFrame:
+    """One activity row per decodable enriched record, with defaults."""
     return dashboard.activity_rows(_decodable(spark, root))
 
 
 def recent_flights(spark: SparkSession, root: str) -> DataFrame:
+    """The hundred most recently arrived activity rows, oldest first."""
     return dashboard.recent_flights(dashboard.activity_rows(_decodable(spark, root)))
 
 
 def activity_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The newest twenty recent flights in feet, mph and degrees with a risk badge."""
     return dashboard.activity_feed(dashboard.recent_flights(dashboard.activity_rows(_decodable(spark, root))))
 
 
 def risk_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Cumulative HIGH/MEDIUM/LOW just after each second's first message; latest fifty."""
     return dashboard.risk_trend(_decodable(spark, root))
 
 
 def risk_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Total, and count and percentage per stored risk level."""
     return dashboard.risk_distribution(_decodable(spark, root))
 
 
 def replayed_records(spark: SparkSession, root: str) -> DataFrame:
+    """Enriched records sent more than once, with how far their weather drifted."""
     return audits.replayed_records(_decodable(spark, root))
 
 
 def enriched_without_raw(spark: SparkSession, root: str) -> DataFrame:
+    """Enriched records without a raw message of the same aircraft and poll time."""
     return audits.enriched_without_raw(_decodable(spark, root), _raw(spark, root))
 
 
 def risk_rescore_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Enriched records whose stored level differs from rescoring their weather."""
     return audits.risk_rescore_audit(_enriched(spark, root))
 
 
 def enriched_feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """One feature row per distinct enriched record (replays dropped)."""
     return audits.enriched_feature_rows(_decodable(spark, root))
 
 
 def risk_by_country_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily risk mix per country from distinct enriched records."""
     return audits.risk_by_country_daily(audits.enriched_feature_rows(_decodable(spark, root)))
 
 
 def risk_level_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out predictions of a decision tree learning the stored level from weather."""
     from aerorisk.plans.model import risk_level_classifier as classify
 
     features = audits.enriched_feature_rows(_decodable(spark, root))
@@ -288,10 +340,12 @@ def risk_level_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_snapshot_records(spark: SparkSession, root: str) -> DataFrame:
+    """Records of the newest collector snapshot file, for replay."""
     return _latest_snapshot_records(read_table(spark, root, "collection_files"))
 
 
 def snapshot_risk_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """The newest snapshot's records by risk level in replay batches of five."""
     return replay.snapshot_risk_breakdown(_latest_snapshot_records(read_table(spark, root, "collection_files")))
 
 
@@ -313,12 +367,14 @@ def _run_stream(spark: SparkSession, root: str, table: str, job: str, build, mod
 
 
 def country_stats_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream: airborne reports per country and 30-second event-time window (complete)."""
     from aerorisk.streaming.jobs import country_stats
 
     return _run_stream(spark, root, "flight_messages", "country_stats_stream", country_stats, "complete")
 
 
 def country_stats_watermarked(spark: SparkSession, root: str) -> DataFrame:
+    """Stream: the country windows with state bounded by a 10-minute watermark."""
     from aerorisk.streaming.jobs import country_stats_watermarked as build
 
     return _run_stream(spark, root, "flight_messages", "country_stats_watermarked", build, "update",
@@ -326,18 +382,21 @@ def country_stats_watermarked(spark: SparkSession, root: str) -> DataFrame:
 
 
 def country_window_stats_clock(spark: SparkSession, root: str) -> DataFrame:
+    """Stream: the country windows on the processing clock, never evicted."""
     from aerorisk.streaming.jobs import country_stats_clock
 
     return _run_stream(spark, root, "flight_messages", "country_window_stats_clock", country_stats_clock, "complete")
 
 
 def risk_stats_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream: enriched records per stored level and 30-second arrival window."""
     from aerorisk.streaming.jobs import risk_stats
 
     return _run_stream(spark, root, "enriched_messages", "risk_stats_stream", risk_stats, "complete")
 
 
 def high_risk_alert_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream: every HIGH enriched record as an append-only alert row."""
     from aerorisk.streaming.jobs import high_risk_alerts
 
     return _run_stream(spark, root, "enriched_messages", "high_risk_alert_stream", high_risk_alerts, "append")
