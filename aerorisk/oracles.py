@@ -1,104 +1,16 @@
-"""DuckDB SQL that states what some jobs return, used as independent checks.
+"""Index of the DuckDB SQL that states some jobs' results.
 
-Each constant is a query over views named after the landed tables.  It is
-written from the job's definition, not from the Spark code, so agreement
-between the two is evidence that both read the definition the same way.
-Timestamps are returned as UTC timestamps without zone.
+Each statement lives beside the code of its job and is a query over views
+named after the landed tables.  It is written from the job's definition, not
+from the Spark code, so agreement between the two (checked in the tests) is
+evidence that both read the definition the same way.  Timestamps are UTC
+timestamps without zone.
 """
 
-# Raw-topic messages, one per (partition, offset), with the value decoded when
-# it is one JSON object.  A key counts only when its JSON type fits.
-_RAW_FLIGHTS = """
-WITH m AS (
-  SELECT DISTINCT ON ("partition", "offset") "partition", "offset", "timestamp" AS arrival_time, decode("value") AS v
-  FROM flight_messages
-), j AS (
-  SELECT *, CASE WHEN json_valid(v) AND json_type(v::JSON) = 'OBJECT' THEN v::JSON END AS o FROM m
-)
-SELECT "partition", "offset", arrival_time,
-  CASE WHEN json_type(o, '$.origin_country') = 'VARCHAR' THEN o->>'$.origin_country' END AS origin_country,
-  CASE WHEN json_type(o, '$.icao24') = 'VARCHAR' THEN o->>'$.icao24' END AS icao24,
-  CASE WHEN json_type(o, '$.on_ground') = 'BOOLEAN' THEN (o->>'$.on_ground')::BOOLEAN END AS on_ground,
-  CASE WHEN json_type(o, '$.baro_altitude') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN (o->>'$.baro_altitude')::DOUBLE END AS baro_altitude,
-  CASE WHEN json_type(o, '$.velocity') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN (o->>'$.velocity')::DOUBLE END AS velocity,
-  CASE WHEN json_type(o, '$.timestamp') IN ('UBIGINT', 'BIGINT') THEN (o->>'$.timestamp')::BIGINT END AS "timestamp"
-FROM j
-"""
-
-# Airborne raw reports per origin country and 30-second event-time window.
-COUNTRY_WINDOW_STATS_SQL = f"""
-WITH f AS ({_RAW_FLIGHTS})
-SELECT origin_country,
-  make_timestamp(CAST(floor("timestamp" / 30) * 30 AS BIGINT) * 1000000) AS window_start,
-  make_timestamp((CAST(floor("timestamp" / 30) * 30 AS BIGINT) + 30) * 1000000) AS window_end,
-  count(*) AS flight_count,
-  avg(baro_altitude * 3.28084) AS avg_altitude_ft,
-  avg(velocity * 2.23694) AS avg_speed_mph,
-  max(baro_altitude * 3.28084) AS max_altitude_ft
-FROM f
-WHERE on_ground = false AND "timestamp" IS NOT NULL
-GROUP BY ALL
-"""
-
-# Exact distinct aircraft, reports and airborne reports per country and UTC day.
-DISTINCT_AIRCRAFT_PER_COUNTRY_DAY_SQL = f"""
-WITH f AS ({_RAW_FLIGHTS})
-SELECT origin_country, CAST(make_timestamp("timestamp" * 1000000) AS DATE) AS "day",
-  count(DISTINCT icao24) AS aircraft_count, count(*) AS report_count,
-  count(*) FILTER (WHERE on_ground = false) AS airborne_count
-FROM f
-WHERE icao24 IS NOT NULL AND "timestamp" IS NOT NULL
-GROUP BY ALL
-"""
-
-# Successful weather lookups, renamed, with the weather code's category.
-DECODE_WEATHER_RESPONSES_SQL = """
-WITH w AS (
-  SELECT DISTINCT ON (request_id) * FROM weather_responses
-  WHERE status_code = 200 AND "current" IS NOT NULL
-), codes(code, description, category) AS (VALUES
-  (0, 'Clear sky', 'Clear'), (1, 'Mainly clear', 'Clear'), (2, 'Partly cloudy', 'Clouds'), (3, 'Overcast', 'Clouds'),
-  (45, 'Foggy', 'Fog'), (48, 'Depositing rime fog', 'Fog'),
-  (51, 'Light drizzle', 'Drizzle'), (53, 'Moderate drizzle', 'Drizzle'), (55, 'Dense drizzle', 'Drizzle'),
-  (61, 'Slight rain', 'Rain'), (63, 'Moderate rain', 'Rain'), (65, 'Heavy rain', 'Rain'),
-  (71, 'Slight snow', 'Snow'), (73, 'Moderate snow', 'Snow'), (75, 'Heavy snow', 'Snow'), (77, 'Snow grains', 'Snow'),
-  (80, 'Slight rain showers', 'Rain'), (81, 'Moderate rain showers', 'Rain'), (82, 'Violent rain showers', 'Rain'),
-  (85, 'Slight snow showers', 'Snow'), (86, 'Heavy snow showers', 'Snow'),
-  (95, 'Thunderstorm', 'Thunderstorm'), (96, 'Thunderstorm with slight hail', 'Thunderstorm'),
-  (99, 'Thunderstorm with heavy hail', 'Thunderstorm'))
-SELECT request_id, latitude, longitude, timezone('UTC', requested_at) AS requested_at,
-  "current".temperature_2m AS temperature, "current".relative_humidity_2m AS humidity,
-  "current".pressure_msl AS pressure, "current".surface_pressure AS surface_pressure,
-  "current".wind_speed_10m AS wind_speed, "current".wind_direction_10m AS wind_direction,
-  "current".wind_gusts_10m AS wind_gusts, "current".cloud_cover AS clouds,
-  "current".precipitation AS precipitation, "current".rain AS rain, "current".snowfall AS snowfall,
-  "current".weather_code AS weather_code,
-  coalesce(c.category, 'Unknown') AS weather_main, coalesce(c.description, 'Unknown') AS weather_description
-FROM w LEFT JOIN codes c ON c.code = w."current".weather_code
-"""
-
-# Lookups at exactly an airport's coordinates with their rule-based level.
-AIRPORT_RISK_TIMELINE_SQL = f"""
-WITH w AS ({DECODE_WEATHER_RESPONSES_SQL}),
-s AS (
-  SELECT a.airport_code, w.*,
-    (clouds IS NULL OR wind_speed IS NULL OR isnan(wind_speed) OR wind_gusts IS NULL OR isnan(wind_gusts)
-     OR snowfall IS NULL OR isnan(snowfall) OR (weather_main = 'Rain' AND (rain IS NULL OR isnan(rain)))) AS missing
-  FROM airports a JOIN w ON a.latitude = w.latitude AND a.longitude = w.longitude
-), lv AS (
-  SELECT *, CASE
-    WHEN missing THEN NULL
-    WHEN snowfall > 0 OR weather_main = 'Fog' THEN 'HIGH'
-    WHEN weather_main = 'Rain' AND rain > 5 THEN 'MEDIUM'
-    WHEN weather_main IN ('Thunderstorm', 'Snow') OR wind_gusts > 20 OR wind_speed > 20 THEN 'HIGH'
-    WHEN wind_speed > 15 OR clouds > 90 THEN 'MEDIUM'
-    ELSE 'LOW' END AS risk_level
-  FROM s
-)
-SELECT airport_code, request_id, requested_at, risk_level,
-  CAST(CASE risk_level WHEN 'HIGH' THEN 0.7 WHEN 'MEDIUM' THEN 0.3 WHEN 'LOW' THEN 0.1 END AS DOUBLE) AS delay_probability
-FROM lv
-"""
+from aerorisk.operators.windows import COUNTRY_WINDOW_STATS_SQL
+from aerorisk.plans.audits import DISTINCT_AIRCRAFT_PER_COUNTRY_DAY_SQL
+from aerorisk.plans.weather_views import AIRPORT_RISK_TIMELINE_SQL
+from aerorisk.sources.weather import DECODE_WEATHER_RESPONSES_SQL
 
 ORACLE_SQL: dict[str, str] = {
     "country_stats_stream": COUNTRY_WINDOW_STATS_SQL,

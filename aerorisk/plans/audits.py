@@ -19,6 +19,7 @@ from aerorisk.operators.keyed import pick_by_key
 from aerorisk.operators.segments import bucketed as _bucketed
 from aerorisk.operators.segments import flight_segments as _segments
 from aerorisk.sources.polls import parse_polls
+from aerorisk.sources.topics import RAW_FLIGHTS_SQL
 
 ARRIVAL_ORDER = ["arrival_time", "partition", "offset"]
 
@@ -321,3 +322,15 @@ def poll_failures_daily(polls: DataFrame, states: DataFrame) -> DataFrame:
         F.count_if(reason == F.lit("no_states")).alias("no_states"),
         F.coalesce(F.sum("_states"), F.lit(0)).cast("bigint").alias("states"),
     )
+
+
+# DuckDB: exact distinct aircraft, reports and airborne reports per country and UTC day.
+DISTINCT_AIRCRAFT_PER_COUNTRY_DAY_SQL = f"""
+WITH f AS ({RAW_FLIGHTS_SQL})
+SELECT origin_country, CAST(make_timestamp("timestamp" * 1000000) AS DATE) AS "day",
+  count(DISTINCT icao24) AS aircraft_count, count(*) AS report_count,
+  count(*) FILTER (WHERE on_ground = false) AS airborne_count
+FROM f
+WHERE icao24 IS NOT NULL AND "timestamp" IS NOT NULL
+GROUP BY ALL
+"""
