@@ -8,7 +8,9 @@ timestamps without zone.
 """
 
 from aerorisk.operators.windows import COUNTRY_WINDOW_STATS_SQL
-from aerorisk.plans.audits import DISTINCT_AIRCRAFT_PER_COUNTRY_DAY_SQL
+from aerorisk.plans.audits import DISTINCT_AIRCRAFT_PER_COUNTRY_DAY_SQL, LATE_ARRIVALS_SQL
+from aerorisk.plans.dashboard import RUNNING_RISK_TOTALS_SQL
+from aerorisk.plans.producer import INGEST_TOTALS_SQL
 from aerorisk.plans.weather_views import AIRPORT_RISK_TIMELINE_SQL
 from aerorisk.sources.weather import DECODE_WEATHER_RESPONSES_SQL
 
@@ -17,4 +19,7 @@ ORACLE_SQL: dict[str, str] = {
     "distinct_aircraft_per_country_day": DISTINCT_AIRCRAFT_PER_COUNTRY_DAY_SQL,
     "decode_weather_responses": DECODE_WEATHER_RESPONSES_SQL,
     "airport_risk_timeline": AIRPORT_RISK_TIMELINE_SQL,
+    "late_arrivals": LATE_ARRIVALS_SQL,
+    "ingest_totals": INGEST_TOTALS_SQL,
+    "running_risk_totals": RUNNING_RISK_TOTALS_SQL,
 }

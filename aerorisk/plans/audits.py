@@ -19,7 +19,7 @@ from aerorisk.operators.keyed import pick_by_key
 from aerorisk.operators.segments import bucketed as _bucketed
 from aerorisk.operators.segments import flight_segments as _segments
 from aerorisk.sources.polls import parse_polls
-from aerorisk.sources.topics import RAW_FLIGHTS_SQL
+from aerorisk.sources.topics import ENRICHED_RECORDS_SQL, RAW_FLIGHTS_SQL
 
 ARRIVAL_ORDER = ["arrival_time", "partition", "offset"]
 
@@ -334,3 +334,20 @@ FROM f
 WHERE icao24 IS NOT NULL AND "timestamp" IS NOT NULL
 GROUP BY ALL
 """
+
+
+# DuckDB: lateness of both topics against the poll time, per topic and UTC hour.
+LATE_ARRIVALS_SQL = f"""
+WITH x AS (
+  SELECT 'flight-data' AS topic, arrival_time, "timestamp" FROM ({RAW_FLIGHTS_SQL})
+  UNION ALL
+  SELECT 'enriched-flight-data' AS topic, arrival_time, "timestamp" FROM ({ENRICHED_RECORDS_SQL})
+), y AS (
+  SELECT topic, make_timestamp(CAST(floor("timestamp" / 3600) * 3600 AS BIGINT) * 1000000) AS "hour",
+    CAST(floor((epoch_us(arrival_time) - "timestamp" * 1000000) / 1000000) AS BIGINT) AS lateness
+  FROM x WHERE "timestamp" IS NOT NULL
+)
+SELECT topic, "hour", count(*) AS messages, count(*) FILTER (WHERE lateness > 600) AS late_10m,
+  max(lateness) AS max_lateness
+FROM y GROUP BY ALL
+"""

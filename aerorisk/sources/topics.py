@@ -236,3 +236,21 @@ SELECT "partition", "offset", arrival_time,
   CASE WHEN json_type(o, '$.timestamp') IN ('UBIGINT', 'BIGINT') THEN (o->>'$.timestamp')::BIGINT END AS "timestamp"
 FROM j
 """
+
+
+# DuckDB: enriched-topic messages, one per (partition, offset), with the value
+# decoded when it is one JSON object (NaN number tokens read as null here,
+# which no statement below depends on).
+ENRICHED_RECORDS_SQL = """
+WITH m AS (
+  SELECT DISTINCT ON ("partition", "offset") "partition", "offset", "timestamp" AS arrival_time,
+    regexp_replace(decode("value"), '([:\\[,][ \\t\\n\\r]*)(NaN|-?Infinity)([ \\t\\n\\r]*[,}\\]])', '\\1null\\3', 'g') AS v
+  FROM enriched_messages
+), j AS (
+  SELECT *, CASE WHEN json_valid(v) AND json_type(v::JSON) = 'OBJECT' THEN v::JSON END AS o FROM m
+)
+SELECT "partition", "offset", arrival_time, o IS NOT NULL AS decodable,
+  CASE WHEN json_type(o, '$.delay_assessment.risk_level') = 'VARCHAR' THEN o->>'$.delay_assessment.risk_level' END AS risk_level,
+  CASE WHEN json_type(o, '$.timestamp') IN ('UBIGINT', 'BIGINT') THEN (o->>'$.timestamp')::BIGINT END AS "timestamp"
+FROM j
+"""
