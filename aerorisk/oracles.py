@@ -9,7 +9,7 @@ timestamps without zone.
 
 from aerorisk.operators.windows import COUNTRY_WINDOW_STATS_SQL
 from aerorisk.plans.audits import DISTINCT_AIRCRAFT_PER_COUNTRY_DAY_SQL, LATE_ARRIVALS_SQL
-from aerorisk.plans.dashboard import RUNNING_RISK_TOTALS_SQL
+from aerorisk.plans.dashboard import COUNTRY_COUNTS_SQL, RUNNING_RISK_TOTALS_SQL, TOP_COUNTRIES_SQL
 from aerorisk.plans.producer import INGEST_TOTALS_SQL
 from aerorisk.plans.weather_views import AIRPORT_RISK_TIMELINE_SQL
 from aerorisk.sources.weather import DECODE_WEATHER_RESPONSES_SQL
@@ -22,4 +22,6 @@ ORACLE_SQL: dict[str, str] = {
     "late_arrivals": LATE_ARRIVALS_SQL,
     "ingest_totals": INGEST_TOTALS_SQL,
     "running_risk_totals": RUNNING_RISK_TOTALS_SQL,
+    "country_counts": COUNTRY_COUNTS_SQL,
+    "top_countries": TOP_COUNTRIES_SQL,
 }
