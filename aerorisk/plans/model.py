@@ -58,17 +58,17 @@ def _assembled_columns() -> list[str]:
     )
 
 
-def build_pipeline(max_depth: int = 12) -> Pipeline:
+def build_pipeline(max_depth: int = 8, max_bins: int = 32) -> Pipeline:
     condition = StringIndexer(inputCol="_condition", outputCol="_condition_idx", handleInvalid="keep")
     label = StringIndexer(inputCol="delay_risk", outputCol="_label", stringOrderType="alphabetAsc")
     assembler = VectorAssembler(inputCols=_assembled_columns(), outputCol="_features", handleInvalid="keep")
     tree = DecisionTreeClassifier(
-        featuresCol="_features", labelCol="_label", predictionCol="_prediction", maxDepth=max_depth, maxBins=128, seed=7
+        featuresCol="_features", labelCol="_label", predictionCol="_prediction", maxDepth=max_depth, maxBins=max_bins, seed=7
     )
     return Pipeline(stages=[condition, label, assembler, tree])
 
 
-def fit_risk_model(train: DataFrame, max_depth: int = 12) -> PipelineModel:
+def fit_risk_model(train: DataFrame, max_depth: int = 8) -> PipelineModel:
     return build_pipeline(max_depth).fit(model_inputs(train))
 
 
