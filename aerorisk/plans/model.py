@@ -94,3 +94,26 @@ def risk_level_classifier(features: DataFrame, model_path: str | None = None, ho
         model.write().overwrite().save(model_path)
     predicted = predict_levels(model, labelled.where(held))
     return predicted.select("icao24", "timestamp", F.col("delay_risk").alias("actual_level"), "predicted_level")
+
+
+# Decoded enriched record column -> model feature name.
+RECORD_FEATURES = {
+    "temperature": "temperature_c",
+    "humidity": "humidity_pct",
+    "wind_speed": "wind_speed_ms",
+    "wind_gusts": "wind_gusts_ms",
+    "clouds": "cloud_cover_pct",
+    "rain": "rain_mm",
+    "snowfall": "snowfall_mm",
+}
+
+
+def score_records(model_path: str, records: DataFrame) -> DataFrame:
+    """Apply a saved model to decoded enriched records (batch or stream).
+
+    Adds ``predicted_level`` beside the record columns; every stage of the
+    pipeline is a row-wise transform, so it runs on a streaming DataFrame.
+    """
+    model = PipelineModel.load(model_path)
+    named = records.select("*", *[F.col(src).alias(dst) for src, dst in RECORD_FEATURES.items()])
+    return predict_levels(model, named).drop(*RECORD_FEATURES.values())

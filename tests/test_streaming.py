@@ -184,3 +184,24 @@ def test_watermark_keeps_report_exactly_at_the_delay(spark, tmp_path):
     q.stop()
     counts = {r["window_start"]: r["flight_count"] for r in rows(read_result(spark, f"{tmp_path}/out", "update"))}
     assert sum(counts.values()) == 2
+
+
+def test_saved_model_scores_the_enriched_stream(spark, sf01, enriched_folder, tmp_path):
+    from aerorisk.plans.audits import enriched_feature_rows
+    from aerorisk.plans.model import fit_risk_model, score_records
+    from aerorisk.sources import decode_enriched_messages
+
+    folder, publish = enriched_folder
+    publish_all(publish)
+    feats = enriched_feature_rows(decodable_enriched(read_table(spark, sf01, "enriched_messages")))
+    model = fit_risk_model(feats.where(F.col("delay_risk").isin("HIGH", "MEDIUM", "LOW")))
+    model.write().overwrite().save(f"{tmp_path}/model")
+    scored = score_records(f"{tmp_path}/model", decode_enriched_messages(stream_of(spark, folder)))
+    q = scored.writeStream.format("memory").queryName("scored_enriched").option(
+        "checkpointLocation", f"{tmp_path}/chk").start()
+    q.processAllAvailable()
+    q.stop()
+    out = spark.table("scored_enriched").where(F.col("risk_level").isin("HIGH", "MEDIUM", "LOW"))
+    total = out.count()
+    agree = out.where(F.col("predicted_level") == F.col("risk_level")).count()
+    assert total > 0 and agree / total >= 0.9
