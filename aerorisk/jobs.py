@@ -30,8 +30,18 @@ from aerorisk.sources import (
 # ------------------------------------------------------------------ inputs
 
 
-def _raw(spark: SparkSession, root: str) -> DataFrame:
-    return decode_flight_messages(read_table(spark, root, "flight_messages"))
+def _raw(spark: SparkSession, root: str, where=None) -> DataFrame:
+    return decode_flight_messages(read_table(spark, root, "flight_messages"), where=where)
+
+
+def _airborne():
+    from aerorisk.operators.filters import is_airborne
+
+    return is_airborne()
+
+
+def _keyed(time_col: str = "timestamp"):
+    return F.col("icao24").isNotNull() & F.col(time_col).isNotNull()
 
 
 def _enriched(spark: SparkSession, root: str) -> DataFrame:
@@ -194,7 +204,7 @@ def airport_risk_timeline(spark: SparkSession, root: str) -> DataFrame:
 
 def flight_weather_asof(spark: SparkSession, root: str) -> DataFrame:
     """Each airborne report with the newest lookup in its grid cell within an hour."""
-    return weather_views.flight_weather_asof(_raw(spark, root), _weather(spark, root))
+    return weather_views.flight_weather_asof(_raw(spark, root, _airborne()), _weather(spark, root))
 
 
 # ------------------------------------------------------------ raw topic
@@ -202,42 +212,42 @@ def flight_weather_asof(spark: SparkSession, root: str) -> DataFrame:
 
 def flight_features(spark: SparkSession, root: str) -> DataFrame:
     """Airborne raw reports with altitude in feet, speed in mph and an altitude band."""
-    return audits.flight_features(_raw(spark, root))
+    return audits.flight_features(_raw(spark, root, _airborne()))
 
 
 def altitude_band_counts(spark: SparkSession, root: str) -> DataFrame:
     """Airborne reports per country and altitude band."""
-    return audits.altitude_band_counts(audits.flight_features(_raw(spark, root)))
+    return audits.altitude_band_counts(audits.flight_features(_raw(spark, root, _airborne())))
 
 
 def dedup_flight_reports(spark: SparkSession, root: str) -> DataFrame:
     """One report per aircraft and poll time; the earliest arrival wins."""
-    return audits.dedup_flight_reports(_raw(spark, root))
+    return audits.dedup_flight_reports(_raw(spark, root, _keyed()))
 
 
 def current_aircraft_state(spark: SparkSession, root: str) -> DataFrame:
     """The latest known report of every aircraft."""
-    return audits.current_aircraft_state(_raw(spark, root))
+    return audits.current_aircraft_state(_raw(spark, root, _keyed()))
 
 
 def flight_segments(spark: SparkSession, root: str) -> DataFrame:
     """Each aircraft's reports split into segments at gaps of more than 20 minutes."""
-    return audits.flight_segments_from_messages(_raw(spark, root))
+    return audits.flight_segments_from_messages(_raw(spark, root, _keyed()))
 
 
 def distinct_aircraft_per_country_day(spark: SparkSession, root: str) -> DataFrame:
     """Exact distinct aircraft, reports and airborne reports per country and day."""
-    return audits.distinct_aircraft_per_country_day(_raw(spark, root))
+    return audits.distinct_aircraft_per_country_day(_raw(spark, root, _keyed("event_time")))
 
 
 def approx_distinct_aircraft_per_country_day(spark: SparkSession, root: str) -> DataFrame:
     """Sketch-based distinct aircraft per country and day (within 10 %)."""
-    return audits.approx_distinct_aircraft_per_country_day(_raw(spark, root))
+    return audits.approx_distinct_aircraft_per_country_day(_raw(spark, root, _keyed("event_time")))
 
 
 def altitude_quantiles_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile altitude per country."""
-    return audits.altitude_quantiles_by_country(_raw(spark, root))
+    return audits.altitude_quantiles_by_country(_raw(spark, root, _airborne()))
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:

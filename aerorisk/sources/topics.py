@@ -84,11 +84,13 @@ def _message_columns(df: DataFrame) -> list[Column]:
     return cols
 
 
-def decode_flight_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:
+def decode_flight_messages(messages: DataFrame, dedupe: bool = True, where: Column | None = None) -> DataFrame:
     """Raw-topic messages -> typed flight columns, one row per message.
 
     Columns: partition, offset, arrival_time, key_text, the 19 flight keys,
-    and event_time (the poll time ``timestamp`` as a timestamp).
+    and event_time (the poll time ``timestamp`` as a timestamp).  ``where``
+    filters on decoded columns *before* landed copies are collapsed (copies
+    are identical, so the result is the same and less crosses the shuffle).
     """
     staged = _parsed_stage(messages, FLIGHT_RECORD)
     parsed, valid = F.col("_p"), F.col("_ok")
@@ -98,6 +100,8 @@ def decode_flight_messages(messages: DataFrame, dedupe: bool = True) -> DataFram
         F.col("key").cast("string").alias("key_text"),
         *fields,
     ).withColumn("event_time", F.timestamp_seconds(F.col("timestamp")))
+    if where is not None:
+        out = out.where(where)
     if dedupe:
         out = unique_messages(out)
     return out.drop("topic") if "topic" in out.columns else out
@@ -136,19 +140,24 @@ def _path(struct: Column, dotted: str) -> Column:
     return out
 
 
-def decode_enriched_messages(messages: DataFrame, dedupe: bool = True, keep_valid_flag: bool = False) -> DataFrame:
+def decode_enriched_messages(
+    messages: DataFrame, dedupe: bool = True, keep_valid_flag: bool = False, where: Column | None = None
+) -> DataFrame:
     """Enriched-topic messages -> flat flight, weather and assessment columns.
 
     Columns: partition, offset, arrival_time, then the flight, weather and
     assessment fields listed in ``ENRICHED_COLUMNS``.  With
     ``keep_valid_flag`` a boolean ``decodable`` column tells whether the
     value was one JSON object (the dashboard views read only those).
+    ``where`` filters before landed copies are collapsed, as for the raw topic.
     """
     staged = _parsed_stage(messages, ENRICHED_RECORD)
     parsed, valid = F.col("_p"), F.col("_ok")
     fields = [F.when(valid, _path(parsed, src)).alias(name) for name, src in ENRICHED_COLUMNS]
     extra = [valid.alias("decodable")] if keep_valid_flag else []
     out = staged.select(*_message_columns(staged), *fields, *extra)
+    if where is not None:
+        out = out.where(where)
     if dedupe:
         out = unique_messages(out)
     return out.drop("topic") if "topic" in out.columns else out
@@ -156,11 +165,7 @@ def decode_enriched_messages(messages: DataFrame, dedupe: bool = True, keep_vali
 
 def decodable_enriched(messages: DataFrame) -> DataFrame:
     """Decoded enriched records whose value was one JSON object (``{}`` included)."""
-    return (
-        decode_enriched_messages(messages, keep_valid_flag=True)
-        .where(F.col("decodable"))
-        .drop("decodable")
-    )
+    return decode_enriched_messages(messages, keep_valid_flag=True, where=F.col("decodable")).drop("decodable")
 
 
 def quarantine_messages(*topics: DataFrame) -> DataFrame:
