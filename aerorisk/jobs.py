@@ -152,6 +152,12 @@ def high_risk_examples(spark: SparkSession, root: str) -> DataFrame:
     return collector.high_risk_examples(collector.collect_enriched_snapshot(_polls(spark, root), _responses(spark, root)))
 
 
+def collector_risk_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The collector's printed summary: total, and count and percentage per
+    level, over its own enriched sample (30 per poll)."""
+    return collector.risk_summary(collector.collect_enriched_snapshot(_polls(spark, root), _responses(spark, root)))
+
+
 def publish_flight_topic(spark: SparkSession, root: str) -> DataFrame:
     """Every decoded state as a keyed JSON message for the raw topic."""
     return producer.publish_flight_topic(_polls(spark, root))

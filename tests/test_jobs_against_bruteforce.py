@@ -492,3 +492,11 @@ def test_no_python_udf_in_core_plans(spark, sf01):
         plan = job(spark, sf01)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_collector_risk_summary(spark, root):
+    recs = ref.collect(root, 30)
+    c = Counter(r["risk_level"] for r in recs)
+    exp = [{"risk_level": lv, "total": len(recs), "record_count": c[lv],
+            "percent_text": f"{c[lv] / len(recs) * 100:.1f}" if recs else None} for lv in ("HIGH", "MEDIUM", "LOW")]
+    assert_same(rows(jobs.collector_risk_summary(spark, root)), exp, ["risk_level", "total", "record_count", "percent_text"])
