@@ -30,8 +30,8 @@ from aerorisk.sources import (
 # ------------------------------------------------------------------ inputs
 
 
-def _raw(spark: SparkSession, root: str, where=None) -> DataFrame:
-    return decode_flight_messages(read_table(spark, root, "flight_messages"), where=where)
+def _raw(spark: SparkSession, root: str, where=None, dedupe: bool = True) -> DataFrame:
+    return decode_flight_messages(read_table(spark, root, "flight_messages"), dedupe=dedupe, where=where)
 
 
 def _airborne():
@@ -238,7 +238,9 @@ def current_aircraft_state(spark: SparkSession, root: str) -> DataFrame:
 
 def flight_segments(spark: SparkSession, root: str) -> DataFrame:
     """Each aircraft's reports split into segments at gaps of more than 20 minutes."""
-    return audits.flight_segments_from_messages(_raw(spark, root, _keyed()))
+    # The earliest report per (aircraft, poll time) already collapses landed
+    # copies (they are identical), so the message-level dedup is skipped.
+    return audits.flight_segments_from_messages(_raw(spark, root, _keyed(), dedupe=False))
 
 
 def distinct_aircraft_per_country_day(spark: SparkSession, root: str) -> DataFrame:
@@ -326,7 +328,8 @@ def replayed_records(spark: SparkSession, root: str) -> DataFrame:
 
 def enriched_without_raw(spark: SparkSession, root: str) -> DataFrame:
     """Enriched records without a raw message of the same aircraft and poll time."""
-    return audits.enriched_without_raw(_decodable(spark, root), _raw(spark, root))
+    # Only the raw side's distinct keys matter, so its copies need no dedup.
+    return audits.enriched_without_raw(_decodable(spark, root), _raw(spark, root, _keyed(), dedupe=False))
 
 
 def risk_rescore_audit(spark: SparkSession, root: str) -> DataFrame:
