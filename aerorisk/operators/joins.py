@@ -2,9 +2,9 @@
 
 * ``join_weather_exact``: a lookup at exactly the state's coordinates,
   requested within ``[T, T + window]`` of the poll time; the newest wins.
-  An equi-join on (latitude, longitude) with a range predicate; the choice
-  of the newest is an aggregation grouped by a superset of the join keys,
-  so it reuses the join's hash partitioning (no extra shuffle).
+  An equi-join on (latitude, longitude, time bucket) with a range predicate;
+  the choice of the newest is an aggregation grouped by a superset of the
+  join keys, so it reuses the join's hash partitioning (no extra shuffle).
 * ``join_weather_asof``: the newest lookup in the same grid cell within
   ``max_age`` before the report.  Each lookup's validity interval
   ``[requested_at, next lookup)`` capped at ``max_age`` is computed per
@@ -58,25 +58,35 @@ def join_weather_exact(
     """Each state with the newest lookup at its exact position within
     ``[T, T + window_seconds]`` of its poll time ``T``; states without one are dropped.
 
-    Returns the state columns plus ``weather_columns`` of the chosen lookup.
+    The equi-key is (latitude, longitude, time bucket of ``window_seconds``):
+    a lookup in bucket ``b`` can only serve states of buckets ``b - 1`` and
+    ``b``, so each lookup is offered under those two keys and the pairs per
+    key stay bounded even where many states share one point.  Returns the
+    state columns plus ``weather_columns`` of the chosen lookup.
     """
     weather_columns = weather_columns or WEATHER_COLUMNS
     needed = list(dict.fromkeys(["request_id", "requested_at", *weather_columns]))
+    width_us = int(window_seconds) * 1_000_000
     w = weather.select(
         F.col("latitude").alias("_w_lat"),
         F.col("longitude").alias("_w_lon"),
         *[F.col(c).alias(f"_w_{c}") for c in needed],
+    ).withColumn("_w_b", F.floor(F.unix_micros(F.col("_w_requested_at")) / F.lit(width_us)).cast("bigint"))
+    w = w.select("*", F.explode(F.array(F.col("_w_b") - 1, F.col("_w_b"))).alias("_probe")).drop("_w_b")
+    s = states.withColumn("_t", F.timestamp_seconds(F.col("timestamp"))).withColumn(
+        "_tb", F.floor(F.col("timestamp") / F.lit(int(window_seconds))).cast("bigint")
     )
-    s = states.withColumn("_t", F.timestamp_seconds(F.col("timestamp")))
     cond = (
         (s["latitude"] == w["_w_lat"])
         & (s["longitude"] == w["_w_lon"])
+        & (s["_tb"] == w["_probe"])
         & (w["_w_requested_at"] >= s["_t"])
         & (w["_w_requested_at"] <= s["_t"] + F.expr(f"INTERVAL {int(window_seconds)} SECONDS"))
     )
     joined = s.join(w, cond, "inner")
     state_cols = [c for c in states.columns]
-    group_cols = ["latitude", "longitude"] + [c for c in state_key if c not in ("latitude", "longitude")]
+    # Grouping by the join keys too keeps the join's partitioning (no new shuffle).
+    group_cols = ["latitude", "longitude", "_tb"] + [c for c in state_key if c not in ("latitude", "longitude")]
     other_state_cols = [c for c in state_cols if c not in group_cols]
     payload = F.struct(
         *[F.col(c).alias(c) for c in other_state_cols],
