@@ -59,3 +59,16 @@ def test_sorted_console_views(spark, sf01):
     ordered = rows(risk_stats_ordered(jobs.risk_stats_stream(spark, sf01)))
     levels = [r["risk_level"] for r in ordered]
     assert levels == sorted(levels, key=lambda v: (v is not None, v or ""))
+
+
+def test_kafka_frames_carry_utf8_key_and_json_value(spark, sf01):
+    from aerorisk.sources.topics import to_kafka_frame
+
+    published = jobs.publish_flight_topic(spark, sf01)
+    frame = to_kafka_frame(published)
+    assert [f.name for f in frame.schema.fields] == ["key", "value"]
+    assert {f.dataType.simpleString() for f in frame.schema.fields} == {"binary"}
+    for r in frame.limit(50).collect():
+        v = json.loads(bytes(r["value"]).decode("utf-8"))
+        key = bytes(r["key"]).decode("utf-8") if r["key"] is not None else None
+        assert key == v["icao24"]
