@@ -8,7 +8,12 @@ timestamps without zone.
 """
 
 from aerorisk.operators.windows import COUNTRY_WINDOW_STATS_SQL
-from aerorisk.plans.audits import DISTINCT_AIRCRAFT_PER_COUNTRY_DAY_SQL, LATE_ARRIVALS_SQL
+from aerorisk.plans.audits import (
+    ALTITUDE_BAND_COUNTS_SQL,
+    DISTINCT_AIRCRAFT_PER_COUNTRY_DAY_SQL,
+    FLIGHT_FEATURES_SQL,
+    LATE_ARRIVALS_SQL,
+)
 from aerorisk.plans.dashboard import COUNTRY_COUNTS_SQL, RUNNING_RISK_TOTALS_SQL, TOP_COUNTRIES_SQL
 from aerorisk.plans.producer import INGEST_TOTALS_SQL
 from aerorisk.plans.weather_views import AIRPORT_RISK_TIMELINE_SQL
@@ -24,4 +29,6 @@ ORACLE_SQL: dict[str, str] = {
     "running_risk_totals": RUNNING_RISK_TOTALS_SQL,
     "country_counts": COUNTRY_COUNTS_SQL,
     "top_countries": TOP_COUNTRIES_SQL,
+    "flight_features": FLIGHT_FEATURES_SQL,
+    "altitude_band_counts": ALTITUDE_BAND_COUNTS_SQL,
 }

@@ -351,3 +351,21 @@ SELECT topic, "hour", count(*) AS messages, count(*) FILTER (WHERE lateness > 60
   max(lateness) AS max_lateness
 FROM y GROUP BY ALL
 """
+
+
+# DuckDB: airborne raw reports with feet, mph and the altitude band.
+FLIGHT_FEATURES_SQL = f"""
+SELECT "partition", "offset", icao24, origin_country, baro_altitude, velocity,
+  baro_altitude * 3.28084 AS altitude_ft, velocity * 2.23694 AS speed_mph,
+  CASE WHEN baro_altitude < 3000 THEN 'Low' WHEN baro_altitude < 10000 THEN 'Medium' ELSE 'High' END AS altitude_category
+FROM ({RAW_FLIGHTS_SQL})
+WHERE on_ground = false
+"""
+
+# DuckDB: airborne reports per country and altitude band.
+ALTITUDE_BAND_COUNTS_SQL = f"""
+SELECT origin_country, altitude_category, count(*) AS reports,
+  count(*) FILTER (WHERE baro_altitude IS NULL) AS null_altitude, avg(altitude_ft) AS avg_altitude_ft
+FROM ({FLIGHT_FEATURES_SQL})
+GROUP BY ALL
+"""
