@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from aerorisk.llm.storage import keep
 from aerorisk.llm.tokens import chunk_tokenizer
+from aerorisk.llm.words import text_slices
 
 END_OF_TEXT = 0
 PIECES_PER_GROUP = 100_000  # ranked together in one task
@@ -64,12 +66,13 @@ def cut(documents: DataFrame, tokenizer_file: str, capacity: int, keep_ids: bool
         encode = chunk_tokenizer(definition.value).encode
         end = np.array([END_OF_TEXT], "<u4").tobytes()
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.large_binary()), strict=True):
-                ids = encode(text.as_py() or b"") + end
-                for k, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    piece = ids[at : at + 4 * capacity]
-                    rows.append((doc_id, k, at // 4, len(piece) // 4, zlib.crc32(piece), *([np.frombuffer(piece, "<u4").astype(np.int64)] if keep_ids else [])))
+            rows, doc_ids = [], batch["doc_id"].to_pylist()
+            for first, data, bounds in text_slices(batch["text"]):
+                for doc_id, ids in zip(doc_ids[first:], encode([data[a:b].tobytes() for a, b in pairwise(bounds)]), strict=False):
+                    ids += end
+                    for k, at in enumerate(range(0, len(ids), 4 * capacity)):
+                        piece = ids[at : at + 4 * capacity]
+                        rows.append((doc_id, k, at // 4, len(piece) // 4, zlib.crc32(piece), *([np.frombuffer(piece, "<u4").astype(np.int64)] if keep_ids else [])))
             kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
             columns = list(zip(*rows, strict=True)) or [[]] * (5 + keep_ids)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=False)], [f.split()[0] for f in schema.split(", ")])

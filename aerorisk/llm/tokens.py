@@ -9,12 +9,11 @@ it up afterwards.
 from __future__ import annotations
 
 import re
+from array import array
 
-import numpy as np
 from tokenizers import Tokenizer, normalizers
 
 MOST_CACHED = 1_000_000  # chunks; some 200 MB a worker
-LONGEST_CACHED = 64  # bytes
 
 # A word and the marks after it are encoded apart: the split pattern parts letters from other characters.
 _MARKED = re.compile(rb"([a-z\x80-\xff]+)([.,;:!?*#$%&]+)")
@@ -32,31 +31,24 @@ class ChunkTokenizer:
         self._plain.normalizer = normalizers.Sequence([])
         self._known: dict[bytes, bytes] = {}
 
-    def encode(self, text: bytes) -> bytes:
-        chunks = (text if b"<|" in text else text.lower()).split()
-        try:
-            return b"".join(map(self._known.__getitem__, chunks))
-        except KeyError:
-            return b"".join(map(self._learn(chunks).__getitem__, chunks))
-
-    def _learn(self, chunks: list[bytes]) -> dict[bytes, bytes]:
-        """The ids of all given chunks; short ones are remembered."""
-        if len(self._known) > MOST_CACHED:
-            self._known.clear()
-        new = set(chunks).difference(self._known)
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        chunks = [(text if b"<|" in text else text.lower()).split() for text in texts]
+        ids = self._learn(set().union(*chunks).difference(self._known))
+        return [b"".join(map(ids.__getitem__, c)) for c in chunks]
+
+    def _learn(self, new: set[bytes]) -> dict[bytes, bytes]:
+        """The ids of all chunks known so far, ``new`` ones included; a full cache starts anew at the next call."""
         marked = {c: m.groups() for c in new if (m := _MARKED.fullmatch(c)) and m[1].decode("utf-8", "replace").isalpha()}
         single = (new - marked.keys()).union(*marked.values()).difference(self._known)
-        ids: dict[bytes, bytes] = {}
-        for tokenizer, part in (
-            (self._plain, [c for c in single if c.isalpha() and c.islower()]),
-            (self._whole, [c for c in single if not (c.isalpha() and c.islower())]),
-        ):
+        plain = [c for c in single if c.isalpha() and c.islower()]
+        ids = self._known
+        for tokenizer, part in (self._plain, plain), (self._whole, list(single.difference(plain))):
             found = tokenizer.encode_batch_fast([c.decode("utf-8", "replace") for c in part], add_special_tokens=False)
-            ids |= {c: np.array(e.ids, "<u4").tobytes() for c, e in zip(part, found, strict=True)}
-        for chunk, parts in marked.items():
-            ids[chunk] = b"".join(ids.get(p) or self._known[p] for p in parts)
-        self._known.update((c, i) for c, i in ids.items() if len(c) <= LONGEST_CACHED)
-        return {c: ids[c] if c in ids else self._known[c] for c in chunks}
+            ids.update((c, array("I", e.ids).tobytes()) for c, e in zip(part, found, strict=True))
+        ids.update((chunk, ids[word] + ids[marks]) for chunk, (word, marks) in marked.items())
+        if len(ids) > MOST_CACHED:
+            self._known = {}
+        return ids
 
 
 _tokenizers: dict[int, ChunkTokenizer] = {}
