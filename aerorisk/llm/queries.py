@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerorisk.llm import decontamination, html_text, languages, near_vectors, packing, secret_scan, suffix_tree, warc
+from aerorisk.llm import decontamination, html_text, languages, near_vectors, packing, repeats, secret_scan, suffix_tree, warc
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -97,3 +97,9 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
     model, counts = suffix_tree.fit(documents.where(fold(5) != 1))
     scores = suffix_tree.score(documents, model, counts)
     return scores.select("doc_id", (fold(5) == 1).alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the passages of 13 or more words that an earlier one has."""
+    found = repeats.remove_repeats(_table(spark, root, "documents"), width=13)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
