@@ -24,7 +24,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = stars.unionAll(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         stars = _down(_hang(both).where("a > via"))
         stars = keep(_down(_hang(stars).unionAll(stars.groupBy("a").agg(F.min("b").alias("b")).withColumn("via", F.col("a")))), "links")
-    return stars.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    roots = stars.select("b", "b").distinct()
+    return stars.unionAll(roots).toDF("node", "component")
 
 
 def _down(links: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerorisk.llm import decontamination, html_text, languages, near_vectors, packing, repeats, secret_scan, suffix_tree, warc
+from aerorisk.llm import decontamination, html_text, languages, near_vectors, packing, repeats, secret_scan, set_join, suffix_tree, warc
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -103,3 +103,8 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the passages of 13 or more words that an earlier one has."""
     found = repeats.remove_repeats(_table(spark, root, "documents"), width=13)
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents grouped by links of at least 75 per cent equal five-word shingles."""
+    return set_join.near_duplicates(_table(spark, root, "documents"), percent=75)
