@@ -1,43 +1,43 @@
-"""Recognising message text that is one JSON object.
+"""Reading text that is one JSON object, with every field's JSON type kept.
 
-A message is usable when its text is a single JSON object: ``{}`` counts,
-cut text, ``{bad``, single-quoted text, arrays, scalars and empty text do
-not.  ``NaN`` and ``Infinity`` number tokens and repeated keys are accepted,
-as the producers' JSON library accepts them.
+A text is usable when it is a single JSON object: ``{}`` counts; cut text,
+``{bad``, single-quoted text, arrays, scalars, empty text and anything after
+the object do not. ``NaN`` and ``Infinity`` number tokens and repeated keys
+are accepted, as the producers' JSON library accepts them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# JSON white space.
-_JSON_SPACE = " \t\n\r"
-# A bare non-finite number token in value position (token captured as group 2).
-_NON_FINITE_TOKEN = r"([:\[,][ \t\n\r]*)(NaN|-?Infinity)(?=[ \t\n\r]*[,}\]])"
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
 
-def object_shaped(text: Column) -> Column:
-    """Text that, white space aside, starts with '{' and ends with '}'."""
-    core = F.btrim(text, F.lit(_JSON_SPACE))
-    return core.startswith("{") & core.endswith("}")
+def _untyped(schema: T.StructType) -> T.StructType:
+    """``schema`` with VARIANT in place of every value, so that nothing is converted while parsing."""
+    return T.StructType([T.StructField(f.name, _untyped(f.dataType) if isinstance(f.dataType, T.StructType) else T.VariantType()) for f in schema.fields])
 
 
-# One text field: any JSON value fits a text field, so the parser flags a
-# record only when the text does not parse (and, with a field to fill, it
-# reads every token).  Strict JSON, except NaN / Infinity number tokens.
-_PROBE_SCHEMA = "probe string, _corrupt_record string"
-_PROBE_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt_record",
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "true",
-}
+def parse_object(text: Column | str, schema: T.StructType) -> Column:
+    """The fields of ``schema`` as VARIANT values, or NULL when ``text`` is not one JSON object.
+
+    The parser stops after the first value. The text is therefore parsed as
+    the first element of a list of two: text after the object breaks the list.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    pair = F.from_json(F.concat(F.lit("["), t, F.lit("\n,{}]")), T.ArrayType(_untyped(schema)), _OPTIONS)
+    core = F.btrim(t, F.lit(" \t\n\r"))
+    return F.when(core.startswith("{") & core.endswith("}"), F.when(F.size(pair) == 2, F.get(pair, F.lit(0))))
 
 
 def is_json_object(text: Column | str) -> Column:
-    """True when ``text`` parses as one JSON object, False otherwise (never NULL)."""
+    """True when ``text`` is one JSON object, False otherwise (never NULL)."""
+    return parse_object(text, T.StructType([T.StructField("probe", T.StringType())])).isNotNull()
+
+
+def parse_array(text: Column | str) -> Column:
+    """The elements of a JSON array as VARIANT values, or NULL when ``text`` is no array."""
     t = F.col(text) if isinstance(text, str) else text
-    probe = F.from_json(t, _PROBE_SCHEMA, _PROBE_OPTIONS)
-    parsed = probe.isNotNull() & probe["_corrupt_record"].isNull()
-    return F.coalesce(object_shaped(t) & parsed, F.lit(False))
+    return F.when(F.btrim(t, F.lit(" \t\n\r")).startswith("["), F.from_json(t, T.ArrayType(T.VariantType()), _OPTIONS))

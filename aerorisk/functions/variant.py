@@ -15,52 +15,27 @@ from pyspark.sql import types as T
 _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-# Non-finite number tokens are carried through the strict variant parser as
-# tagged strings (a NUL character then the token), read back as doubles.
-_TAG = "\u0000"
-_NON_FINITE_VALUES = {"NaN": float("nan"), "Infinity": float("inf"), "-Infinity": float("-inf")}
-
-
 def typed_value(v: Column, dtype: T.DataType) -> Column:
     """Value of variant ``v`` as ``dtype`` when its JSON type fits, else NULL."""
     t = F.schema_of_variant(v)
     if isinstance(dtype, T.StringType):
-        s = F.try_variant_get(v, "$", "string")
-        return F.when((t == F.lit("STRING")) & ~s.startswith(_TAG), s)
+        return F.when(t == F.lit("STRING"), F.try_variant_get(v, "$", "string"))
     if isinstance(dtype, T.BooleanType):
         return F.when(t == F.lit("BOOLEAN"), F.try_variant_get(v, "$", "boolean"))
     if isinstance(dtype, T.DoubleType):
         ok = t.isin(*_INTEGRAL, "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
-        s = F.try_variant_get(v, "$", "string")
-        out = F.when(ok, F.try_variant_get(v, "$", "double"))
-        for token, value in _NON_FINITE_VALUES.items():
-            out = out.when((t == F.lit("STRING")) & (s == F.lit(_TAG + token)), F.lit(value))
-        return out
+        return F.when(ok, F.try_variant_get(v, "$", "double"))
     if isinstance(dtype, T.LongType):
         return F.when(t.isin(*_INTEGRAL), F.try_variant_get(v, "$", "bigint"))
     if isinstance(dtype, T.IntegerType):
         return F.when(t.isin(*_INTEGRAL), F.try_variant_get(v, "$", "int"))
     if isinstance(dtype, T.ArrayType):
-        return F.when(t.startswith("ARRAY"), F.try_variant_get(v, "$", dtype.simpleString()))
+        elements = F.try_variant_get(v, "$", "array<variant>")
+        fits = F.forall(elements, lambda e: e.isNull() | F.is_variant_null(e) | typed_value(e, dtype.elementType).isNotNull())
+        return F.when(t.startswith("ARRAY") & fits, F.transform(elements, lambda e: typed_value(e, dtype.elementType)))
     raise TypeError(f"unsupported type {dtype}")
 
 
 def field(v: Column, path: str, dtype: T.DataType) -> Column:
     """Typed value at JSON ``path`` of ``v`` (NULL when absent or ill-typed)."""
     return typed_value(F.try_variant_get(v, path, "variant"), dtype)
-
-
-def parse_lenient(text: Column) -> Column:
-    """Parse JSON text into a variant, accepting NaN / Infinity number tokens.
-
-    The strict parser runs first; only text it rejects is retried with the
-    non-finite tokens rewritten as tagged strings (see ``typed_value``).
-    """
-    from aerorisk.functions.jsontext import _NON_FINITE_TOKEN
-
-    return F.coalesce(
-        F.try_parse_json(text),
-        # The tag is written as the JSON escape \u0000 (a backslash doubled
-        # for the regex replacement), so the rewritten text stays valid JSON.
-        F.try_parse_json(F.regexp_replace(text, _NON_FINITE_TOKEN, '$1"\\\\u0000$2"')),
-    )

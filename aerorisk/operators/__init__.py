@@ -3,7 +3,6 @@ running totals, segmentation, ordering and window statistics."""
 
 from aerorisk.operators.filters import USA_BOX, BoundingBox, airborne, enrichable, is_airborne, within_box
 from aerorisk.operators.joins import (
-    bounded_broadcast,
     join_weather_asof,
     join_weather_exact,
     latest_at_points,
@@ -20,7 +19,6 @@ __all__ = [
     "USA_BOX",
     "BoundingBox",
     "airborne",
-    "bounded_broadcast",
     "country_window_stats",
     "enrichable",
     "first_n_per_group",

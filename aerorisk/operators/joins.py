@@ -37,16 +37,6 @@ WEATHER_COLUMNS = [
     "weather_description",
 ]
 
-# Largest row count a dimension may have to be broadcast by ``bounded_broadcast``.
-DEFAULT_BROADCAST_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``max_rows`` rows, else leave it
-    to the planner (sort-merge or AQE's own size-checked broadcast)."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def join_weather_exact(
     states: DataFrame,
@@ -172,13 +162,9 @@ def latest_at_points(
     point_key: str = "airport_code",
     weather_columns: list[str] | None = None,
 ) -> DataFrame:
-    """Each point with its newest lookup at exactly its coordinates (left join).
-
-    The points table is a small fixed dimension; it is broadcast only after
-    its size is checked.
-    """
+    """Each point with its newest lookup at exactly its coordinates (left join)."""
     weather_columns = weather_columns or WEATHER_COLUMNS
-    pts = bounded_broadcast(points.select(point_key, "latitude", "longitude"))
+    pts = points.select(point_key, "latitude", "longitude")
     at_points = weather.join(pts.select("latitude", "longitude").distinct(), ["latitude", "longitude"], "left_semi")
     latest = at_points.groupBy("latitude", "longitude").agg(
         F.max_by(F.struct(*[F.col(c) for c in weather_columns]), F.struct("requested_at", "request_id")).alias("_w")
@@ -189,5 +175,5 @@ def latest_at_points(
 
 def lookups_at_points(points: DataFrame, weather: DataFrame, point_key: str = "airport_code") -> DataFrame:
     """Every lookup made at exactly a point's coordinates, with the point key."""
-    pts = bounded_broadcast(points.select(point_key, "latitude", "longitude"))
+    pts = points.select(point_key, "latitude", "longitude")
     return weather.join(pts, ["latitude", "longitude"], "inner")

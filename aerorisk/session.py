@@ -8,6 +8,7 @@ the cluster names in ``spark.checkpoint.dir``.  Only when nothing is set
 from __future__ import annotations
 
 import logging
+import re
 import tempfile
 import uuid
 
@@ -23,6 +24,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streams over landed files remember every message; RocksDB keeps that on disk.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -39,8 +42,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder);
-    when neither is set, registers a fresh local temporary folder, which is
-    only suitable for a single-machine run.
+    when neither is set, a local run gets a fresh temporary folder. Elsewhere
+    executors could not see that, so the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     try:
@@ -50,11 +53,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root and context is not None:
         root = context.getCheckpointDir()
     if not root:
+        if context is None or not re.match(r"local(\[|$)", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="aerorisk-checkpoints-")
         log.warning("spark.checkpoint.dir is not set; using local folder %s", root)
-        if context is not None:
-            context.setCheckpointDir(root)
-            root = context.getCheckpointDir() or root
+        context.setCheckpointDir(root)
+        root = context.getCheckpointDir() or root
     return root.rstrip("/")
 
 

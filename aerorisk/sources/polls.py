@@ -14,11 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerorisk.functions.variant import parse_lenient, typed_value
+from aerorisk.functions.variant import typed_value
+from aerorisk.functions.jsontext import parse_object
 from aerorisk.functions.text import clean_callsign
 from aerorisk.sources.schemas import STATE_FIELDS
 
 OK_STATUS = 200
+BODY = T.StructType([T.StructField("time", T.LongType()), T.StructField("states", T.ArrayType(T.VariantType()))])
+
 
 def parse_polls(polls: DataFrame) -> DataFrame:
     """One row per poll_id with its parsed body and a rejection reason.
@@ -30,20 +33,18 @@ def parse_polls(polls: DataFrame) -> DataFrame:
     """
     unique = polls.dropDuplicates(["poll_id"])
     ok = F.col("status_code") == F.lit(OK_STATUS)
-    # Bodies with NaN / Infinity tokens are valid to the producer; the variant
-    # parser is strict, so those are retried with the tokens read as null.
     parsed = unique.select(
         "poll_id", "requested_at", "status_code",
         (F.col("body").isNull() | F.col("body").rlike(r"^\s*$")).alias("_blank"),
-        F.when(ok, parse_lenient(F.col("body"))).alias("_v"),
+        F.when(ok, parse_object("body", BODY)).alias("_v"),
     )
     parsed = parsed.select(
         "poll_id", "requested_at", "status_code", "_blank", "_v",
-        F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False)).alias("_is_object"),
+        F.col("_v").isNotNull().alias("_is_object"),
     )
     is_object = F.col("_is_object")
-    states_v = F.when(is_object, F.try_variant_get(F.col("_v"), "$.states", "array<variant>"))
-    poll_time = F.when(is_object, typed_value(F.try_variant_get(F.col("_v"), "$.time", "variant"), T.LongType()))
+    states_v = F.when(is_object, F.try_variant_get(F.col("_v.states"), "$", "array<variant>"))
+    poll_time = F.when(is_object, typed_value(F.col("_v.time"), T.LongType()))
     parsed = parsed.select(
         "poll_id", "requested_at", "status_code", "_blank", "_is_object",
         states_v.alias("states_v"), poll_time.alias("poll_time"),

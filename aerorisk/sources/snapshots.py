@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerorisk.functions.variant import field, parse_lenient, typed_value
+from aerorisk.functions.jsontext import parse_array
+from aerorisk.functions.variant import field, typed_value
 
 SNAPSHOT_NAME = r"^enriched_flights_.*\.json$"
 
@@ -40,8 +41,7 @@ def latest_snapshot_records(files: DataFrame) -> DataFrame:
     the record carries no assessment level at all.
     """
     chosen = latest_snapshot_file(files)
-    elements = F.try_variant_get(parse_lenient(F.col("body")), "$", "array<variant>")
-    exploded = chosen.select("file_name", F.posexplode(elements).alias("position", "r"))
+    exploded = chosen.select("file_name", F.posexplode(parse_array("body")).alias("position", "r"))
     r = F.col("r")
     level_v = F.try_variant_get(r, "$.delay_assessment.risk_level", "variant")
     return exploded.select(

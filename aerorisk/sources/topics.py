@@ -10,8 +10,7 @@ streaming reader of the topic would see it.
 A message is identified by ``(topic, partition, offset)``; a landed copy of
 the same message counts once.  On batch input copies are removed with a
 keyed aggregation *after* decoding, so the shuffle carries the narrow decoded
-columns rather than the raw JSON.  On a stream the same is done within an
-arrival-time watermark, so the dedup state stays bounded.
+columns rather than the raw JSON.
 """
 
 from __future__ import annotations
@@ -20,60 +19,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerorisk.functions.jsontext import is_json_object, object_shaped
+from aerorisk.functions.jsontext import parse_object
+from aerorisk.functions.variant import typed_value
 from aerorisk.sources.schemas import ENRICHED_RECORD, FLIGHT_RECORD
 
 FLIGHT_TOPIC = "flight-data"
 ENRICHED_TOPIC = "enriched-flight-data"
 MESSAGE_KEY = ["topic", "partition", "offset"]
 
-# Parser options: strict JSON except for NaN / Infinity number tokens.
-_JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt_record",
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "true",
-}
-
-# How long a landed copy of a message may trail the first copy on a stream.
-DEFAULT_DEDUP_DELAY = "1 hour"
-
-
-def _with_corrupt(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField("_corrupt_record", T.StringType())])
-
 
 def _parsed_stage(messages: DataFrame, schema: T.StructType) -> DataFrame:
-    """Add ``_p`` (the parsed value) and ``_ok`` (value is one JSON object).
+    """Add ``_p``, the parsed value; NULL unless the value is one JSON object.
 
     The parse is its own projection so each message is parsed once: Catalyst
     does not inline a non-trivial expression into a projection that uses it
-    several times.  Rows the parser flags (bad text, or a field whose type
-    did not fit) get a second, strict key scan that tells the two apart.
+    several times.
     """
     base = [c for c in messages.columns if c != "value"]
     staged = messages.select(*base, F.col("value").cast("string").alias("_text"))
-    staged = staged.select(*base, "_text", F.from_json(F.col("_text"), _with_corrupt(schema), _JSON_OPTIONS).alias("_p"))
-    text, parsed = F.col("_text"), F.col("_p")
-    valid = (
-        F.when(parsed.isNull(), F.lit(False))
-        .when(parsed["_corrupt_record"].isNull(), F.coalesce(object_shaped(text), F.lit(False)))
-        .otherwise(is_json_object(text))
-    )
-    return staged.select(*base, "_text", "_p", valid.alias("_ok"))
+    return staged.select(*base, "_text", parse_object("_text", schema).alias("_p"))
 
 
-def unique_messages(df: DataFrame, key: list[str] | None = None, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
+def unique_messages(df: DataFrame, key: list[str] | None = None) -> DataFrame:
     """One row per message key; landed copies collapse.
 
-    Batch: a hash aggregation on the key (partial aggregation removes most
-    copies before the shuffle).  Stream: deduplication within an arrival-time
-    watermark, so state is bounded.
+    On a stream the keys of all messages so far are kept as state, because a
+    copy may land at any time and a late message still counts. Landed files
+    need this; a Kafka source delivers each offset once, so streams from Kafka
+    decode with ``dedupe=False``.
     """
-    key = key or [c for c in MESSAGE_KEY if c in df.columns]
-    if df.isStreaming:
-        return df.withWatermark("arrival_time", delay).dropDuplicatesWithinWatermark(key)
-    return df.dropDuplicates(key)
+    return df.dropDuplicates(key or [c for c in MESSAGE_KEY if c in df.columns])
 
 
 def _message_columns(df: DataFrame) -> list[Column]:
@@ -93,8 +68,7 @@ def decode_flight_messages(messages: DataFrame, dedupe: bool = True, where: Colu
     are identical, so the result is the same and less crosses the shuffle).
     """
     staged = _parsed_stage(messages, FLIGHT_RECORD)
-    parsed, valid = F.col("_p"), F.col("_ok")
-    fields = [F.when(valid, parsed[f.name]).alias(f.name) for f in FLIGHT_RECORD.fields]
+    fields = [typed_value(F.col("_p")[f.name], f.dataType).alias(f.name) for f in FLIGHT_RECORD.fields]
     out = staged.select(
         *_message_columns(staged),
         F.col("key").cast("string").alias("key_text"),
@@ -133,11 +107,10 @@ ENRICHED_COLUMNS: list[tuple[str, str]] = [
 ]
 
 
-def _path(struct: Column, dotted: str) -> Column:
-    out = struct
+def _typed_path(parsed: Column, schema: T.DataType, dotted: str) -> Column:
     for part in dotted.split("."):
-        out = out[part]
-    return out
+        parsed, schema = parsed[part], schema[part].dataType
+    return typed_value(parsed, schema)
 
 
 def decode_enriched_messages(
@@ -152,9 +125,8 @@ def decode_enriched_messages(
     ``where`` filters before landed copies are collapsed, as for the raw topic.
     """
     staged = _parsed_stage(messages, ENRICHED_RECORD)
-    parsed, valid = F.col("_p"), F.col("_ok")
-    fields = [F.when(valid, _path(parsed, src)).alias(name) for name, src in ENRICHED_COLUMNS]
-    extra = [valid.alias("decodable")] if keep_valid_flag else []
+    fields = [_typed_path(F.col("_p"), ENRICHED_RECORD, src).alias(name) for name, src in ENRICHED_COLUMNS]
+    extra = [F.col("_p").isNotNull().alias("decodable")] if keep_valid_flag else []
     out = staged.select(*_message_columns(staged), *fields, *extra)
     if where is not None:
         out = out.where(where)
@@ -171,15 +143,12 @@ def decodable_enriched(messages: DataFrame) -> DataFrame:
 def quarantine_messages(*topics: DataFrame) -> DataFrame:
     """Messages of any of the given landed topics whose value is not one JSON object.
 
-    Columns: topic, partition, offset, arrival_time, value_text.  The cheap
-    parse flags candidates; only those get the strict key scan.
+    Columns: topic, partition, offset, arrival_time, value_text.
     """
     out = None
     for df in topics:
-        # A real record schema makes the parser read every token (an empty one
-        # lets it skip text it would reject).
         staged = _parsed_stage(df.select("topic", "partition", "offset", "timestamp", "value"), FLIGHT_RECORD)
-        rejected = staged.where(~F.col("_ok")).select(
+        rejected = staged.where(F.col("_p").isNull()).select(
             "topic", "partition", "offset", F.col("timestamp").alias("arrival_time"), F.col("_text").alias("value_text")
         )
         out = rejected if out is None else out.unionByName(rejected)
@@ -224,7 +193,8 @@ def write_kafka(df: DataFrame, bootstrap_servers: str, topic: str) -> None:
     )
 
 
-# it is one JSON object.  A key counts only when its JSON type fits.
+# DuckDB: raw-topic messages, one per (partition, offset), with the value decoded
+# when it is one JSON object.  A key counts only when its JSON type fits.
 RAW_FLIGHTS_SQL = """
 WITH m AS (
   SELECT DISTINCT ON ("partition", "offset") "partition", "offset", "timestamp" AS arrival_time, decode("value") AS v

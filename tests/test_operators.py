@@ -4,28 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from aerorisk.operators.joins import bounded_broadcast
 from aerorisk.operators.running import running_totals
 from aerorisk.operators.segments import flight_segments
 
 
-def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
-def test_bounded_broadcast_only_under_bound(spark):
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    small = spark.range(5).withColumnRenamed("id", "k")
-    joined = big.join(bounded_broadcast(small, max_rows=10), "k")
-    assert "BroadcastHashJoin" in _plan(joined)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        over = big.join(bounded_broadcast(small, max_rows=3), "k")
-        assert "BroadcastHashJoin" not in _plan(over)
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def test_running_totals_cross_buckets(spark):
     df = spark.createDataFrame([(t, 1) for t in range(0, 250, 10)], "t long, v long")
     out = running_totals(df, ["t"], ["v"], F.floor(F.col("t") / 100))
