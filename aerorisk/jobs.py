@@ -382,7 +382,7 @@ def _run_stream(spark: SparkSession, root: str, table: str, job: str, build, mod
     out = read_result(spark, f"{folder}/result", mode)
     if out is None:
         out = spark.createDataFrame([], build(read_table(spark, root, table)).schema)
-    return out.drop("batch_id") if "batch_id" in out.columns else out
+    return out
 
 
 def country_stats_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -452,15 +452,18 @@ def top_country_windows(spark: SparkSession, root: str) -> DataFrame:
     """The ten busiest (country, 30-second window) pairs, as the country
     stream's console shows them."""
     from aerorisk.operators.windows import top_country_windows as top
+    from aerorisk.streaming.jobs import country_stats
 
-    return top(country_stats_stream(spark, root))
+    return top(country_stats(read_table(spark, root, "flight_messages")))
 
 
 def risk_stats_ordered(spark: SparkSession, root: str) -> DataFrame:
     """Risk windows in the risk stream's console order: level, then window."""
     from aerorisk.operators.windows import risk_stats_ordered as ordered
 
-    return ordered(risk_stats_stream(spark, root))
+    from aerorisk.streaming.jobs import risk_stats
+
+    return ordered(risk_stats(read_table(spark, root, "enriched_messages")))
 
 
 def stream_analytics_app(spark: SparkSession, root: str) -> DataFrame:

@@ -23,29 +23,17 @@ from pyspark.sql import functions as F
 LEVELS = ["HIGH", "MEDIUM", "LOW"]
 NUMERIC_FEATURES = ["temperature_c", "humidity_pct", "wind_speed_ms", "wind_gusts_ms", "cloud_cover_pct", "rain_mm",
                     "snowfall_mm"]
-# (feature, limit): indicator ``feature > limit`` at the scoring rules' limits.
-THRESHOLD_FEATURES = [
-    ("cloud_cover_pct", 90.0),
-    ("wind_speed_ms", 15.0),
-    ("wind_speed_ms", 20.0),
-    ("wind_gusts_ms", 20.0),
-    ("rain_mm", 5.0),
-    ("snowfall_mm", 0.0),
-]
 MISSING = -999.0
 
 
 def model_inputs(features: DataFrame) -> DataFrame:
-    """Add numeric model columns: sentinel-filled values, missing flags, indicators."""
+    """Add numeric model columns: sentinel-filled values, missing flags."""
     out = features
     for c in NUMERIC_FEATURES:
         v = F.col(c).cast("double")
         missing = v.isNull() | F.isnan(v)
         out = out.withColumn(f"_v_{c}", F.when(missing, F.lit(MISSING)).otherwise(v))
         out = out.withColumn(f"_m_{c}", missing.cast("double"))
-    for c, limit in THRESHOLD_FEATURES:
-        v = F.col(c).cast("double")
-        out = out.withColumn(f"_gt_{c}_{int(limit)}", F.coalesce((~F.isnan(v) & (v > limit)).cast("double"), F.lit(0.0)))
     return out.withColumn("_condition", F.coalesce(F.col("weather_condition"), F.lit("(missing)")))
 
 
@@ -53,12 +41,11 @@ def _assembled_columns() -> list[str]:
     return (
         [f"_v_{c}" for c in NUMERIC_FEATURES]
         + [f"_m_{c}" for c in NUMERIC_FEATURES]
-        + [f"_gt_{c}_{int(limit)}" for c, limit in THRESHOLD_FEATURES]
         + ["_condition_idx"]
     )
 
 
-def build_pipeline(max_depth: int = 8, max_bins: int = 32) -> Pipeline:
+def build_pipeline(max_depth: int = 8, max_bins: int = 256) -> Pipeline:
     condition = StringIndexer(inputCol="_condition", outputCol="_condition_idx", handleInvalid="keep")
     label = StringIndexer(inputCol="delay_risk", outputCol="_label", stringOrderType="alphabetAsc")
     assembler = VectorAssembler(inputCols=_assembled_columns(), outputCol="_features", handleInvalid="keep")
@@ -69,7 +56,12 @@ def build_pipeline(max_depth: int = 8, max_bins: int = 32) -> Pipeline:
 
 
 def fit_risk_model(train: DataFrame, max_depth: int = 8) -> PipelineModel:
-    return build_pipeline(max_depth).fit(model_inputs(train))
+    """Fit on the model's own columns, held in memory or on disk as each tree level passes over them."""
+    rows = model_inputs(train).select("delay_risk", "_condition", *[c for c in _assembled_columns() if c != "_condition_idx"]).persist()
+    try:
+        return build_pipeline(max_depth).fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def predict_levels(model: PipelineModel, rows: DataFrame) -> DataFrame:

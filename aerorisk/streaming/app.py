@@ -4,7 +4,7 @@ Starts the three queries, each with its own checkpoint folder under one
 root, waits on all of them, and stops every query when one fails or the
 process is interrupted.  Run it with::
 
-    python -m aerorisk.streaming.app --kafka host:9092 --checkpoints s3://bucket/chk
+    python -m aerorisk.streaming.app --kafka host:9092 --checkpoints s3://bucket/chk --results s3://bucket/results
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aerorisk.operators.windows import risk_stats_ordered, top_country_windows
 from aerorisk.streaming import jobs
+from aerorisk.streaming.dashboard import start_dashboard
 
 log = logging.getLogger(__name__)
 
@@ -25,37 +26,33 @@ def start_analytics(
     flight_messages: DataFrame,
     enriched_messages: DataFrame,
     checkpoint_root: str,
-    results_root: str | None = None,
+    results_root: str,
     fixed_triggers: bool = True,
+    console: bool = False,
+    dedupe: bool = True,
 ) -> list[StreamingQuery]:
-    """Start the three streams.  With ``results_root`` they write versioned
-    tables there; otherwise they print to the console as the original job."""
-    root = checkpoint_root.rstrip("/")
-    risk_trigger = {"processingTime": jobs.RISK_TRIGGER} if fixed_triggers else {"availableNow": True}
-    alert_trigger = {"processingTime": jobs.ALERT_TRIGGER} if fixed_triggers else {"availableNow": True}
-    country_trigger = None if fixed_triggers else {"availableNow": True}
-    country = jobs.country_stats(flight_messages)
-    risk = jobs.risk_stats(enriched_messages)
-    alerts = jobs.high_risk_alerts(enriched_messages)
-    if results_root is None:
-        return [
-            jobs.start_console(country, f"{root}/country_stats", "complete", top_country_windows, 10,
-                               country_trigger, "country_stats"),
-            jobs.start_console(risk, f"{root}/risk_stats", "complete", risk_stats_ordered, 20,
-                               risk_trigger, "risk_stats"),
-            jobs.start_console(alerts, f"{root}/alerts", "append", None, 20, alert_trigger, "high_risk_alerts"),
-        ]
-    out = results_root.rstrip("/")
-    return [
-        jobs.start_table(country, f"{root}/country_stats", f"{out}/country_stats", "complete", trigger=country_trigger),
-        jobs.start_table(risk, f"{root}/risk_stats", f"{out}/risk_stats", "complete", trigger=risk_trigger),
-        jobs.start_table(alerts, f"{root}/alerts", f"{out}/alerts", "append", trigger=alert_trigger),
+    """Start the three streams; each keeps its whole result as a table under
+    ``results_root``. With ``console`` each batch is also shown in part, as
+    the busiest country windows, the risk windows by level, and alerts."""
+    root, out = checkpoint_root.rstrip("/"), results_root.rstrip("/")
+    streams = [
+        ("country_stats", jobs.country_stats(flight_messages, dedupe), "complete", None, top_country_windows),
+        ("risk_stats", jobs.risk_stats(enriched_messages, dedupe), "complete", jobs.RISK_TRIGGER, risk_stats_ordered),
+        ("alerts", jobs.high_risk_alerts(enriched_messages, dedupe), "append", jobs.ALERT_TRIGGER, lambda alerts: alerts),
     ]
+    started = []
+    for name, df, mode, every, view in streams:
+        trigger = ({"processingTime": every} if every else None) if fixed_triggers else {"availableNow": True}
+        started.append(jobs.start_table(df, f"{root}/{name}", f"{out}/{name}", mode, trigger=trigger, view=view if console else None))
+    return started
 
 
 def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Wait until every query ends; on a failure or an interrupt stop them all."""
+    """Wait until every query ends; when one fails, or on an interrupt, stop all and raise the error."""
     try:
+        while any(q.isActive for q in queries):
+            for q in queries:
+                q.awaitTermination(1)  # raises the query's error
         for q in queries:
             q.awaitTermination()
     except BaseException:
@@ -74,12 +71,17 @@ def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(description=__doc__)
     p.add_argument("--kafka", required=True, help="bootstrap servers")
     p.add_argument("--checkpoints", required=True, help="shared checkpoint folder")
-    p.add_argument("--results", default=None, help="write result tables here instead of the console")
+    p.add_argument("--results", required=True, help="shared folder for the result tables")
+    p.add_argument("--dashboard", action="store_true", help="also fold the enriched topic, from its first message, into the dashboard's state")
     args = p.parse_args(argv)
     spark = build_session("aerorisk-streams")
     flights = read_kafka(spark, args.kafka, FLIGHT_TOPIC)
     enriched = read_kafka(spark, args.kafka, ENRICHED_TOPIC)
-    await_all(spark, start_analytics(flights, enriched, args.checkpoints, args.results))
+    queries = start_analytics(flights, enriched, args.checkpoints, args.results, console=True, dedupe=False)
+    if args.dashboard:
+        history = read_kafka(spark, args.kafka, ENRICHED_TOPIC, starting_offsets="earliest")
+        queries.append(start_dashboard(history, f"{args.checkpoints}/dashboard", f"{args.results}/dashboard", dedupe=False))
+    await_all(spark, queries)
 
 
 if __name__ == "__main__":
