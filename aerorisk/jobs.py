@@ -170,12 +170,12 @@ def publish_enriched_topic(spark: SparkSession, root: str) -> DataFrame:
 
 def weather_coverage_per_poll(spark: SparkSession, root: str) -> DataFrame:
     """Per poll: states, eligible states, and eligible states that found weather."""
-    return audits.weather_coverage_per_poll(_polls(spark, root), _states(spark, root), _weather(spark, root))
+    return audits.weather_coverage_per_poll(_polls(spark, root), _weather(spark, root))
 
 
 def poll_failures_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily feed health: polls landed, decoded and rejected by reason, states delivered."""
-    return audits.poll_failures_daily(_polls(spark, root), _states(spark, root))
+    return audits.poll_failures_daily(_polls(spark, root))
 
 
 def flight_preview(spark: SparkSession, root: str) -> DataFrame:

@@ -5,11 +5,12 @@
   An equi-join on (latitude, longitude, time bucket) with a range predicate;
   the choice of the newest is an aggregation grouped by a superset of the
   join keys, so it reuses the join's hash partitioning (no extra shuffle).
+* ``with_lookup_flag``: only whether such a lookup exists.
 * ``join_weather_asof``: the newest lookup in the same grid cell within
-  ``max_age`` before the report.  Each lookup's validity interval
-  ``[requested_at, next lookup)`` capped at ``max_age`` is computed per
-  (cell, time bucket); flights probe with an equi-join on (cell, bucket),
-  so every flight meets at most a handful of intervals and matches one.
+  ``max_age`` before the report.  Flights and lookups are ordered together
+  per (cell, minute) and each flight takes the last lookup before it; the
+  last lookup of earlier minutes is carried in as one more row.  Work grows
+  with flights plus lookups, never with their product.
 * ``latest_at_points``: the newest lookup at each named point.
 """
 
@@ -92,6 +93,26 @@ def join_weather_exact(
     ).select(*state_cols, *weather_columns)
 
 
+def with_lookup_flag(points: DataFrame, weather: DataFrame, keys: list[str], window_seconds: int = 60) -> DataFrame:
+    """``points`` (keys, latitude, longitude, timestamp, one row per key and position) with
+    ``has_lookup``: whether a lookup was made exactly there within ``[T, T + window_seconds]``.
+    """
+    width = int(window_seconds)
+    w = weather.select(
+        F.col("latitude").alias("_w_lat"), F.col("longitude").alias("_w_lon"), F.unix_micros("requested_at").alias("_r")
+    ).withColumn("_w_b", F.floor(F.col("_r") / F.lit(width * 1_000_000)).cast("bigint"))
+    w = w.select("*", F.explode(F.array(F.col("_w_b") - 1, F.col("_w_b"))).alias("_probe"))
+    p = points.withColumn("_tb", F.floor(F.col("timestamp") / F.lit(width)).cast("bigint"))
+    since = w["_r"] - p["timestamp"] * F.lit(1_000_000)
+    near = (p["latitude"] == w["_w_lat"]) & (p["longitude"] == w["_w_lon"]) & (p["_tb"] == w["_probe"])
+    joined = p.join(w, near & since.between(0, width * 1_000_000), "left")
+    # Grouping by the join keys too keeps the join's partitioning.
+    others = [c for c in points.columns if c not in (*keys, "latitude", "longitude")]
+    return joined.groupBy("latitude", "longitude", "_tb", *keys).agg(
+        *[F.first(c).alias(c) for c in others], F.bool_or(F.col("_r").isNotNull()).alias("has_lookup")
+    ).drop("_tb")
+
+
 def _cell(col: str, cell: float):
     return F.floor(F.col(col) / F.lit(float(cell))).cast("bigint")
 
@@ -103,57 +124,49 @@ def join_weather_asof(
     cell: float = 1.0,
     max_age_seconds: int = 3600,
     weather_columns: list[str] | None = None,
+    bucket_seconds: int = 60,
 ) -> DataFrame:
     """Left as-of join: each flight with the newest lookup in its grid cell
     requested within ``[t - max_age, t]``; NULL weather when there is none.
 
-    The newest candidate is the greatest (requested_at, request_id).
+    The newest candidate is the greatest (requested_at, request_id).  Flights
+    without a position or time keep their row, without weather.
     """
     weather_columns = weather_columns or WEATHER_COLUMNS
-    age_us = int(max_age_seconds) * 1_000_000
-    w = weather.select(
+    age, width = int(max_age_seconds) * 1_000_000, int(bucket_seconds) * 1_000_000
+    place = ["_cx", "_cy", "_b"]
+    bucket = F.floor(F.col("_t") / F.lit(width)).cast("bigint")
+    lookups = weather.select(
         _cell("latitude", cell).alias("_cx"),
         _cell("longitude", cell).alias("_cy"),
-        F.unix_micros(F.col("requested_at")).alias("_r"),
-        *[F.col(c) for c in weather_columns],
-    ).where(F.col("_r").isNotNull() & F.col("_cx").isNotNull() & F.col("_cy").isNotNull())
-    w = w.withColumn("_b", F.floor(F.col("_r") / F.lit(age_us)).cast("bigint"))
-    # Next lookup inside the same (cell, bucket) ...
-    in_bucket = Window.partitionBy("_cx", "_cy", "_b").orderBy("_r", "request_id")
-    w = w.withColumn("_next", F.lead("_r").over(in_bucket))
-    # ... or, for the bucket's last lookup, the first lookup of the next bucket.
-    # Anything later than that lies beyond max_age and cannot matter.
-    firsts = w.groupBy("_cx", "_cy", "_b").agg(F.min("_r").alias("_first")).select(
-        "_cx", "_cy", (F.col("_b") - 1).alias("_b"), F.col("_first").alias("_next_bucket_first")
-    )
-    w = w.join(firsts, ["_cx", "_cy", "_b"], "left").withColumn(
-        "_end", F.coalesce(F.col("_next"), F.col("_next_bucket_first"))
+        F.unix_micros("requested_at").alias("_t"),
+        F.col("request_id").alias("_id"),
+        F.struct(*weather_columns).alias("_w"),
+    ).where(F.col("_cx").isNotNull() & F.col("_cy").isNotNull() & F.col("_t").isNotNull()).withColumn("_b", bucket)
+
+    # A bucket's last lookup also serves the buckets after it, until one that follows a newer lookup or is out of reach.
+    last = lookups.groupBy(*place).agg(F.max_by(F.struct("_t", "_id", "_w"), F.struct("_t", "_id")).alias("_l"))
+    newer = F.lead("_b").over(Window.partitionBy("_cx", "_cy").orderBy("_b"))
+    reach = F.floor((F.col("_l._t") + F.lit(age)) / F.lit(width)).cast("bigint")
+    until = F.least(newer, reach)
+    carried = last.withColumn("_until", until).where(F.col("_until") > F.col("_b")).select(
+        "_cx", "_cy", "_l.*", F.explode(F.sequence(F.col("_b") + 1, F.col("_until"))).alias("_b")
     )
-    # A lookup wins for t in [_r, _end) and t <= _r + max_age; flights of
-    # bucket b can only be won by lookups of buckets b-1 and b.
-    intervals = w.select(
-        "*", F.explode(F.array(F.col("_b"), F.col("_b") + 1)).alias("_probe")
-    ).drop("_next", "_next_bucket_first", "_b")
-    f = flights.withColumn("_t", F.unix_micros(F.col(time_col)))
-    f = f.withColumn("_fx", _cell("latitude", cell)).withColumn("_fy", _cell("longitude", cell)).withColumn(
-        "_fb", F.floor(F.col("_t") / F.lit(age_us)).cast("bigint")
-    )
-    renamed = intervals.select(
-        "_cx", "_cy", "_probe", "_r", "_end", *[F.col(c).alias(f"_w_{c}") for c in weather_columns]
-    )
-    cond = (
-        (f["_fx"] == renamed["_cx"])
-        & (f["_fy"] == renamed["_cy"])
-        & (f["_fb"] == renamed["_probe"])
-        & (renamed["_r"] <= f["_t"])
-        & (f["_t"] <= renamed["_r"] + F.lit(age_us))
-        & (renamed["_end"].isNull() | (f["_t"] < renamed["_end"]))
-    )
-    joined = f.join(renamed, cond, "left")
-    return joined.select(
-        *[F.col(c) for c in flights.columns],
-        *[F.col(f"_w_{c}").alias(c) for c in weather_columns],
+
+    rows = flights.select(
+        _cell("latitude", cell).alias("_cx"), _cell("longitude", cell).alias("_cy"), F.unix_micros(time_col).alias("_t"),
+        F.struct(*flights.columns).alias("_f"),
     )
+    # Rows that can't match are spread out instead of sharing the NULL key.
+    complete = F.col("_cx").isNotNull() & F.col("_cy").isNotNull() & F.col("_t").isNotNull()
+    rows = rows.withColumn("_b", F.when(complete, bucket).otherwise(F.monotonically_increasing_id()))
+
+    both = rows.unionByName(lookups.unionByName(carried), allowMissingColumns=True)
+    so_far = Window.partitionBy(*place).orderBy("_t", F.col("_f").isNotNull(), "_id").rowsBetween(Window.unboundedPreceding, 0)
+    newest = F.last(F.when(F.col("_w").isNotNull(), F.struct("_t", "_w")), ignorenulls=True).over(so_far)
+    found = both.withColumn("_n", newest).where(F.col("_f").isNotNull())
+    fresh = F.col("_t") - F.col("_n._t") <= F.lit(age)
+    return found.select("_f.*", *[F.when(fresh, F.col("_n._w")[c]).alias(c) for c in weather_columns])
 
 
 def latest_at_points(

@@ -2,22 +2,15 @@
 
 A segment starts at an aircraft's first report and at every report more
 than ``gap_seconds`` after the previous one.  A window over the aircraft
-alone would put a hot transponder's whole history in one task, so the work
-is split by (aircraft, time bucket):
-
-1. the previous report inside the bucket comes from ``lag`` over
-   (aircraft, bucket);
-2. the previous report before the bucket is the last report of the
-   aircraft's previous non-empty bucket, found on a per-bucket summary
-   (one row per aircraft and bucket);
-3. segment numbers are the running count of starts: a window over
-   (aircraft, bucket) plus an offset from the per-bucket summary;
-4. segment statistics are a normal aggregation (partial before shuffle).
+alone would put a hot transponder's whole history in one task, so reports
+are first split into pieces within (aircraft, time bucket).  Pieces are at
+least a gap apart inside their bucket, so an aircraft has only a few per
+bucket, and this small table is then stitched over the whole history.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_GAP_SECONDS = 1200
@@ -35,6 +28,14 @@ def bucketed(df: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, key: s
     return b.repartition(key, "_bucket")
 
 
+def _numbered(df: DataFrame, keys: list[str], begin: str, end: str, gap_seconds: int, name: str) -> DataFrame:
+    """Number runs of rows per ``keys`` from 1, a new one wherever ``begin`` is over a gap after the last ``end``."""
+    order = Window.partitionBy(*keys).orderBy(begin)
+    last: Column = F.lag(end).over(order)
+    starts = F.when((F.col(begin) - last) <= F.lit(gap_seconds), 0).otherwise(1)
+    return df.withColumn("_starts", starts).withColumn(name, F.sum("_starts").over(order).cast("int")).drop("_starts")
+
+
 def flight_segments(
     reports: DataFrame,
     gap_seconds: int = DEFAULT_GAP_SECONDS,
@@ -50,33 +51,20 @@ def flight_segments(
     clustering is reused.
     """
     if "_bucket" not in reports.columns:
-        reports = reports.withColumn("_bucket", F.floor(F.col(time_col) / F.lit(bucket_seconds)).cast("bigint"))
-    r = reports.select(key, time_col, "on_ground", "baro_altitude", "_bucket")
-    in_bucket = Window.partitionBy(key, "_bucket").orderBy(time_col)
-    r = r.withColumn("_prev_in", F.lag(time_col).over(in_bucket))
-
-    summary = r.groupBy(key, "_bucket").agg(F.max(time_col).alias("_last"))
-    by_bucket = Window.partitionBy(key).orderBy("_bucket")
-    summary = summary.withColumn("_prev_bucket_last", F.lag("_last").over(by_bucket))
-
-    r = r.join(summary.select(key, "_bucket", "_prev_bucket_last"), [key, "_bucket"])
-    prev = F.coalesce(F.col("_prev_in"), F.col("_prev_bucket_last"))
-    r = r.withColumn(
-        "_start", F.when(prev.isNull() | ((F.col(time_col) - prev) > F.lit(gap_seconds)), 1).otherwise(0)
-    )
-    starts = r.groupBy(key, "_bucket").agg(F.sum("_start").alias("_bstarts"))
-    before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = starts.withColumn("_offset", F.coalesce(F.sum("_bstarts").over(before), F.lit(0)))
-
-    upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    r = r.join(starts.select(key, "_bucket", "_offset"), [key, "_bucket"]).withColumn(
-        "segment_no", (F.col("_offset") + F.sum("_start").over(upto)).cast("int")
-    )
+        reports = bucketed(reports, bucket_seconds, key, time_col)
+    r = reports.select(key, "_bucket", F.col(time_col).alias("_time"), "on_ground", "baro_altitude")
     alt = F.col("baro_altitude")
-    return r.groupBy(key, "segment_no").agg(
-        F.min(time_col).alias("segment_start"),
-        F.max(time_col).alias("segment_end"),
-        F.count(F.lit(1)).alias("reports"),
-        F.count_if(F.coalesce(F.col("on_ground") == F.lit(False), F.lit(False))).alias("airborne_reports"),
-        F.max(F.when(~F.isnan(alt), alt)).alias("max_altitude"),
+    pieces = _numbered(r, [key, "_bucket"], "_time", "_time", gap_seconds, "_piece").groupBy(key, "_bucket", "_piece").agg(
+        F.min("_time").alias("_begin"),
+        F.max("_time").alias("_end"),
+        F.count(F.lit(1)).alias("_reports"),
+        F.count_if(F.coalesce(F.col("on_ground") == F.lit(False), F.lit(False))).alias("_airborne"),
+        F.max(F.when(~F.isnan(alt), alt)).alias("_altitude"),
+    )
+    return _numbered(pieces, [key], "_begin", "_end", gap_seconds, "segment_no").groupBy(key, "segment_no").agg(
+        F.min("_begin").alias("segment_start"),
+        F.max("_end").alias("segment_end"),
+        F.sum("_reports").alias("reports"),
+        F.sum("_airborne").alias("airborne_reports"),
+        F.max("_altitude").alias("max_altitude"),
     )

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from aerorisk.functions.risk import assess
 from aerorisk.functions.timeutil import utc_date, utc_date_of_epoch, utc_hour
 from aerorisk.functions.units import FEET_PER_METRE, MPH_PER_MS_STREAM, altitude_band
-from aerorisk.operators.filters import airborne, is_airborne
+from aerorisk.operators.filters import airborne, is_airborne, is_enrichable
+from aerorisk.operators.joins import with_lookup_flag
 from aerorisk.operators.keyed import pick_by_key
 from aerorisk.operators.segments import bucketed as _bucketed
 from aerorisk.operators.segments import flight_segments as _segments
-from aerorisk.sources.polls import parse_polls
+from aerorisk.sources.polls import decode_position_polls, parse_polls
 from aerorisk.sources.topics import ENRICHED_RECORDS_SQL, RAW_FLIGHTS_SQL
 
 ARRIVAL_ORDER = ["arrival_time", "partition", "offset"]
@@ -242,10 +243,13 @@ def enriched_feature_rows(records: DataFrame) -> DataFrame:
 
 
 def write_enriched_features(features: DataFrame, path: str) -> None:
-    """The feature rows as Parquet partitioned by the UTC day of the poll time."""
+    """The feature rows as Parquet partitioned by the UTC day of the poll time.
+
+    Ranges keep a day's rows together and still split a large day over tasks.
+    """
     (
         features.withColumn("day", utc_date_of_epoch("timestamp"))
-        .repartition("day")
+        .repartitionByRange("day", "icao24", "timestamp")
         .write.mode("overwrite")
         .partitionBy("day")
         .parquet(path)
@@ -272,55 +276,40 @@ def risk_by_country_daily(features: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------- polls
 
 
-def weather_coverage_per_poll(polls: DataFrame, states: DataFrame, weather: DataFrame) -> DataFrame:
+def weather_coverage_per_poll(polls: DataFrame, weather: DataFrame) -> DataFrame:
     """Per decodable poll: states, eligible states, eligible states with weather.
 
-    Eligibility is a flag on the decoded states, the matched states come
-    from the exact weather join, and the three counts are one aggregation
-    per poll; polls whose states list is empty are kept with zeros.
+    The states are counted per poll and position first, so each poll is parsed
+    once and the states without a position are one row per poll in the join
+    with the lookups.  Polls whose states list is empty are kept with zeros.
     """
-    from aerorisk.operators.filters import is_enrichable
-    from aerorisk.operators.joins import join_weather_exact
-
-    flagged = states.select("poll_id", "position", "latitude", "longitude", "timestamp",
-                            is_enrichable().alias("_eligible"))
-    matched = join_weather_exact(
-        flagged.where("_eligible").drop("_eligible"), weather, weather_columns=["request_id"]
-    ).select("poll_id", "position", F.lit(True).alias("_matched"))
-    counts = flagged.join(matched, ["poll_id", "position"], "left").groupBy("poll_id").agg(
-        F.count(F.lit(1)).alias("states"),
-        F.count_if(F.col("_eligible")).alias("eligible"),
-        F.count_if(F.coalesce(F.col("_matched"), F.lit(False))).alias("matched"),
+    states = decode_position_polls(polls, keep_empty=True)
+    reported = F.col("position").isNotNull()
+    points = states.groupBy("poll_id", "latitude", "longitude").agg(
+        F.first("timestamp").alias("timestamp"),
+        F.count_if(reported).alias("_states"),
+        F.count_if(reported & is_enrichable()).alias("_eligible"),
     )
-    decodable = parse_polls(polls).where(F.col("reason").isNull()).select("poll_id", "poll_time")
-    out = decodable.join(counts, "poll_id", "left")
-    states_c = F.coalesce("states", F.lit(0)).cast("bigint")
-    eligible_c = F.coalesce("eligible", F.lit(0)).cast("bigint")
-    matched_c = F.coalesce("matched", F.lit(0)).cast("bigint")
-    return out.select(
-        "poll_id",
-        "poll_time",
-        states_c.alias("states"),
-        eligible_c.alias("eligible"),
-        matched_c.alias("matched"),
-        F.when(eligible_c > 0, matched_c / eligible_c).alias("coverage"),
+    out = with_lookup_flag(points, weather, ["poll_id"]).groupBy("poll_id").agg(
+        F.first("timestamp").alias("poll_time"),
+        F.sum("_states").alias("states"),
+        F.sum("_eligible").alias("eligible"),
+        F.sum(F.when(F.col("has_lookup"), F.col("_eligible")).otherwise(0)).alias("matched"),
     )
+    return out.withColumn("coverage", F.when(F.col("eligible") > 0, F.col("matched") / F.col("eligible")))
 
 
-def poll_failures_daily(polls: DataFrame, states: DataFrame) -> DataFrame:
+def poll_failures_daily(polls: DataFrame) -> DataFrame:
     """Per UTC day of request: polls, decoded, rejections by reason, states."""
-    parsed = parse_polls(polls).select("poll_id", "requested_at", "reason")
-    state_counts = states.groupBy("poll_id").agg(F.count(F.lit(1)).alias("_states"))
-    joined = parsed.join(state_counts, "poll_id", "left")
     reason = F.col("reason")
-    return joined.groupBy(utc_date("requested_at").alias("day")).agg(
+    return parse_polls(polls).groupBy(utc_date("requested_at").alias("day")).agg(
         F.count(F.lit(1)).alias("polls"),
         F.count_if(reason.isNull()).alias("decoded"),
         F.count_if(reason == F.lit("status")).alias("status"),
         F.count_if(reason == F.lit("empty")).alias("empty"),
         F.count_if(reason == F.lit("malformed")).alias("malformed"),
         F.count_if(reason == F.lit("no_states")).alias("no_states"),
-        F.coalesce(F.sum("_states"), F.lit(0)).cast("bigint").alias("states"),
+        F.coalesce(F.sum(F.when(reason.isNull(), F.size("states_v"))), F.lit(0)).cast("bigint").alias("states"),
     )
 
 

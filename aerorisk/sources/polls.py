@@ -58,18 +58,19 @@ def parse_polls(polls: DataFrame) -> DataFrame:
     return parsed.select("poll_id", "requested_at", "status_code", "states_v", "poll_time", reason.alias("reason"))
 
 
-def decode_position_polls(polls: DataFrame, fetch_time: Column | None = None) -> DataFrame:
+def decode_position_polls(polls: DataFrame, fetch_time: Column | None = None, keep_empty: bool = False) -> DataFrame:
     """One typed row per reported state of every decodable poll.
 
     Columns: poll_id, position, the 17 state fields (callsign cleaned),
     timestamp (the body's time) and fetch_time (the processing clock as
-    zone-less ISO text unless another column is given).
+    zone-less ISO text unless another column is given).  With ``keep_empty`` a
+    poll with an empty states list gives one row without a position.
     """
     parsed = parse_polls(polls).where(F.col("reason").isNull())
     exploded = parsed.select(
         "poll_id",
         F.col("poll_time").alias("timestamp"),
-        F.posexplode(F.col("states_v")).alias("position", "state_v"),
+        (F.posexplode_outer if keep_empty else F.posexplode)("states_v").alias("position", "state_v"),
     )
     # The state's element list once per state, then one typed read per field.
     elements = exploded.select(
