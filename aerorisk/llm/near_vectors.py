@@ -4,8 +4,11 @@ Vectors are scaled to length 1 and rotated so that their leading coordinates
 carry most of them. Two tiles of vectors are compared coordinate block by
 coordinate block: what is still missing from a product is at most the product
 of the two remaining lengths, and a pair is given up as soon as even that
-cannot reach the threshold. Pairs that survive all blocks are measured on the
-original vectors in double precision.
+cannot reach the threshold. Pairs that end within rounding of the threshold are
+measured on the original vectors in double precision.
+
+Equal vectors are compared once, as one class; its members link with each other
+and with all members of the classes it links with.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from aerorisk.llm.storage import keep
 TILE_ROWS = 4096
 STRIP_ROWS = 256  # of a tile compared at once
 ROTATION_SAMPLE = 4096  # vectors that the rotation is fitted on; it steers speed, not results
+SPARSE = 1 / 16  # share of a strip's pairs below which the rest are followed one by one
 SLACK = 1e-9  # for rounding in the bounds
 
 LINKS = "vec_id long, n_links long, root long"
@@ -33,27 +37,35 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     smallest vec_id it reaches by links, and whether that is itself. A vector
     that is null, zero, or holds a null or non-finite number links with
     nothing, nor does one without a label, or vectors of different length.
+    Rows that repeat a vector count once.
     """
     x = F.col("embedding").cast("array<double>")
     usable = F.forall(x, lambda v: F.coalesce(~F.isnan(v) & (F.abs(v) < float("inf")), F.lit(False))) & F.exists(x, lambda v: v != 0)
-    rows = vectors.where(usable & F.col("label").isNotNull()).select("vec_id", F.struct("label", F.size("embedding").alias("dims")).alias("kind"), x.alias("x"))
+    rows = vectors.where(usable & F.col("label").isNotNull()).select("vec_id", F.struct("label", F.size("embedding").alias("dims")).alias("kind"), F.xxhash64("embedding").alias("copy"), "embedding")
+    members = keep(rows.select("vec_id", "kind", "copy").distinct(), "vector-copies")
+    sizes = members.groupBy("kind", "copy").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
+    classes = keep(rows.groupBy("kind", "copy").agg(F.any_value("embedding").alias("embedding")).join(sizes, ["kind", "copy"]), "vector-classes")
 
-    tiles = rows.groupBy("kind").agg(F.ceil(F.count("*") / TILE_ROWS).alias("tiles"))
-    own = F.pmod(F.xxhash64("vec_id"), F.col("tiles"))
-    placed = rows.join(tiles, "kind").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    pairs = placed.select("kind", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "vec_id", "x")
-    rotations = vectors.sparkSession.sparkContext.broadcast(fit_rotations(rows))
+    tiles = classes.groupBy("kind").agg(F.ceil(F.count("*") / TILE_ROWS).alias("tiles"))
+    own = F.pmod(F.xxhash64("first"), F.col("tiles"))
+    placed = classes.join(tiles, "kind").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    pairs = placed.select("kind", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", F.col("first").alias("vec_id"), "copies", x.alias("x"))
+    rotations = vectors.sparkSession.sparkContext.broadcast(fit_rotations(classes.select(F.col("first").alias("vec_id"), x.alias("x"))))
 
     def compare(group: pa.Table) -> pa.Table:
         return linked_rows(group, rotations.value, threshold)
 
     found = keep(pairs.groupBy("kind", "low", "high").applyInArrow(compare, LINKS), "near-vectors")
-    counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
-    roots = connected_components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "vec_id")
+    others = found.groupBy(F.col("vec_id").alias("first")).agg(F.sum("n_links").alias("others"))
+    roots = connected_components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "first")
+    linked = (
+        members.join(classes.drop("embedding").join(others, "first", "left").join(roots, "first", "left"), ["kind", "copy"])
+        .groupBy("vec_id")
+        .agg(F.sum(F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), F.min(F.coalesce("component", "first")).alias("component"))
+    )
     return (
         vectors.select("vec_id")
-        .join(counts, "vec_id", "left")
-        .join(roots, "vec_id", "left")
+        .join(linked, "vec_id", "left")
         .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
         .withColumn("kept", F.col("vec_id") == F.col("component_id"))
     )
@@ -77,7 +89,7 @@ def unit(x: np.ndarray) -> np.ndarray:
 def linked_rows(group: pa.Table, rotations: dict[int, np.ndarray], threshold: float) -> pa.Table:
     """Compare two tiles, or one with itself; one row for each vector that has links here."""
     group = group.combine_chunks().sort_by("vec_id")
-    ids, own = group["vec_id"].to_numpy(), group["own"].to_numpy()
+    ids, own, copies = (group[c].to_numpy() for c in ("vec_id", "own", "copies"))
     x = unit(np.array(group["x"].combine_chunks().values).reshape(len(ids), -1))
     y = x @ rotations.get(x.shape[1], np.eye(x.shape[1]))
     rest = np.sqrt(np.maximum(np.cumsum((y * y)[:, ::-1], axis=1)[:, ::-1], 0))
@@ -87,7 +99,8 @@ def linked_rows(group: pa.Table, rotations: dict[int, np.ndarray], threshold: fl
     for strip in np.split(left, range(STRIP_ROWS, len(left), STRIP_ROWS)):
         a, b = similar_pairs(x, y, rest, strip, right, threshold)
         a, b = (a[a < b], b[a < b]) if same else (a, b)
-        links += np.bincount(a, minlength=len(ids)) + np.bincount(b, minlength=len(ids))
+        np.add.at(links, a, copies[b])
+        np.add.at(links, b, copies[a])
         for one, others in zip(*(_by_first(a, b)), strict=True):
             joined = np.unique(root[np.r_[one, others]])
             if len(joined) > 1:
@@ -98,20 +111,24 @@ def linked_rows(group: pa.Table, rotations: dict[int, np.ndarray], threshold: fl
 
 def similar_pairs(x: np.ndarray, y: np.ndarray, rest: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Rows of ``left`` and ``right`` whose cosine reaches the threshold."""
-    ends = _blocks(y.shape[1])
-    first = y[left, : ends[0]] @ y[right, : ends[0]].T
-    if ends[0] < y.shape[1]:
-        a, b = np.nonzero(first + np.outer(rest[left, ends[0]], rest[right, ends[0]]) >= threshold - SLACK)
-    else:
-        a, b = np.nonzero(first >= threshold - SLACK)
-    total, a, b = first[a, b], left[a], right[b]
-    for begin, end in zip(ends, ends[1:], strict=False):
-        total = total + np.einsum("ij,ij->i", y[a, begin:end], y[b, begin:end])
-        bound = total + (rest[a, end] * rest[b, end] if end < y.shape[1] else 0)
-        going = bound >= threshold - SLACK
-        total, a, b = total[going], a[going], b[going]
-    right_now = np.einsum("ij,ij->i", x[a], x[b]) >= threshold
-    return a[right_now], b[right_now]
+    total, begin, a, b = np.zeros((len(left), len(right))), 0, None, None
+    for end in _blocks(y.shape[1]):
+        last = end == y.shape[1]
+        if a is None:
+            total += y[left, begin:end] @ y[right, begin:end].T
+            going = total + (0 if last else np.outer(rest[left, end], rest[right, end])) >= threshold - SLACK
+            if last or going.mean() < SPARSE:
+                a, b = np.nonzero(going)
+                total, a, b = total[a, b], left[a], right[b]
+        else:
+            total = total + np.einsum("ij,ij->i", y[a, begin:end], y[b, begin:end])
+            going = total + (0 if last else rest[a, end] * rest[b, end]) >= threshold - SLACK
+            total, a, b = total[going], a[going], b[going]
+        begin = end
+    linked = total >= threshold + SLACK
+    close = np.flatnonzero(~linked)
+    linked[close] = np.einsum("ij,ij->i", x[a[close]], x[b[close]]) >= threshold
+    return a[linked], b[linked]
 
 
 def _blocks(dims: int) -> list[int]:
