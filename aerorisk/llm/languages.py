@@ -125,11 +125,15 @@ def _bag(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 def fit(documents: DataFrame, usable: Column) -> Model:
     """Train on spans of at most SAMPLE_TEXTS labelled rows of ``documents`` (doc_id, text, lang) where ``usable`` holds."""
-    rows = documents.where(usable & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "text", "lang")
-    sample = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_TEXTS)
+    labelled = documents.where(usable & F.col("lang").isNotNull())
+    # The lowest hashes of ids are the sample; a threshold leaves about twice as many to sort, however large the corpus.
+    share = 2 * SAMPLE_TEXTS / max(1, labelled.count())
+    rank = F.xxhash64("doc_id")
+    rows = labelled.where(rank < int((share - 0.5) * 2**64)) if share < 1 else labelled
     words = F.split("text", r"\s+")
     spans = [F.array_join(F.slice(words, F.pmod(F.xxhash64("doc_id", F.lit(n)), F.greatest(F.size(words) - n, F.lit(1))).cast("int") + 1, n), " ") for n in SPAN_WORDS]
-    found = sample.select("lang", F.explode(F.array(*spans)).alias("span")).toArrow()
+    short = rows.where(F.col("text").rlike(r"\p{L}")).select("doc_id", rank.alias("rank"), "lang", F.array(*spans).alias("spans"))
+    found = short.orderBy("rank", "doc_id").limit(SAMPLE_TEXTS).select("lang", F.explode("spans").alias("span")).toArrow()
     return train(found["span"].to_pylist(), found["lang"].to_pylist())
 
 
