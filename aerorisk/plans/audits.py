@@ -250,8 +250,7 @@ def write_enriched_features(features: DataFrame, path: str) -> None:
     (
         features.withColumn("day", utc_date_of_epoch("timestamp"))
         .repartitionByRange("day", "icao24", "timestamp")
-        .write.mode("overwrite")
-        .partitionBy("day")
+        .write.partitionBy("day")
         .parquet(path)
     )
 

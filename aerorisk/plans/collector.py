@@ -12,13 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerorisk.functions.jsontext import json_text
 from aerorisk.functions.risk import assess
 from aerorisk.functions.text import py_fixed, py_repr
 from aerorisk.operators.filters import USA_BOX, BoundingBox, enrichable, within_box
 from aerorisk.operators.joins import WEATHER_COLUMNS, join_weather_exact
 from aerorisk.operators.ordering import first_n_per_group
 from aerorisk.operators.sampling import stride_sample
-from aerorisk.sources.polls import decode_position_polls
+from aerorisk.sources.polls import decode_position_polls, quarantine_position_polls
 from aerorisk.sources.weather import decode_weather_responses
 
 COLLECTOR_SAMPLE = 30
@@ -174,6 +175,7 @@ def snapshot_records(enriched: DataFrame) -> DataFrame:
     weather = F.struct(
         F.col("latitude"), F.col("longitude"),
         *[F.col(c) for c in WEATHER_COLUMNS if c not in ("request_id", "requested_at")],
+        F.col("fetch_time"),
     )
     flight_keys = [
         "icao24", "callsign", "origin_country", "time_position", "last_contact", "longitude", "latitude",
@@ -196,20 +198,42 @@ def write_snapshots(enriched: DataFrame, path: str) -> None:
         .repartition("snapshot")
         .sortWithinPartitions("snapshot", "position")
         .drop("position")
-        .write.mode("overwrite")
-        .option("ignoreNullFields", "false")
+        .write.option("ignoreNullFields", "false")
         .partitionBy("snapshot")
         .json(path)
     )
 
 
+def snapshot_files(enriched: DataFrame) -> DataFrame:
+    """The snapshots as files to replay: file_name and body, one JSON array per poll time.
+
+    A poll's sample is small, so its array fits one row.
+    """
+    records = snapshot_records(enriched)
+    keys = [c for c in records.columns if c not in ("snapshot", "position")]
+    ordered = F.array_sort(F.collect_list(F.struct("position", json_text(F.struct(*keys)).alias("text"))))
+    return records.groupBy("snapshot").agg(ordered.alias("r")).select(
+        F.concat(F.lit("enriched_flights_"), "snapshot", F.lit(".json")).alias("file_name"),
+        F.concat(F.lit("["), F.array_join("r.text", ","), F.lit("]")).alias("body"),
+    )
+
+
+def write_states(polls: DataFrame, snapshot_path: str, quarantine_path: str) -> None:
+    """Every poll's decoded states as JSON in a folder named by the poll time, nulls
+    written out, and the polls that yield none, with the reason, as a table beside them."""
+    states = decode_position_polls(polls).withColumn("snapshot", F.col("timestamp"))
+    by_poll = states.repartition("poll_id").sortWithinPartitions("snapshot", "poll_id", "position")
+    by_poll.write.option("ignoreNullFields", "false").partitionBy("snapshot").json(snapshot_path)
+    quarantine_position_polls(polls).write.parquet(quarantine_path)
+
+
 def write_feature_csv(features: DataFrame, path: str) -> None:
     """The feature table as CSV with a header row and no index column.
 
     Empty text is written quoted (``""``) and a missing value as nothing, so
     the two stay distinct.
     """
-    features.write.mode("overwrite").option("header", "true").csv(path)
+    features.write.option("header", "true").csv(path)
 
 
 def read_feature_csv(spark, path: str, schema=None) -> DataFrame:

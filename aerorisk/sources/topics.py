@@ -155,6 +155,11 @@ def quarantine_messages(*topics: DataFrame) -> DataFrame:
     return unique_messages(out, MESSAGE_KEY)
 
 
+def write_quarantine(path: str, *topics: DataFrame) -> None:
+    """The rejected messages of the given landed topics as a table, split by topic."""
+    quarantine_messages(*topics).write.partitionBy("topic").parquet(path)
+
+
 # ---------------------------------------------------------------- Kafka I/O
 
 

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from aerorisk.plans.producer import json_text
+from aerorisk.functions.jsontext import json_text
 from aerorisk.sources.polls import parse_polls
 from aerorisk.sources.schemas import TOPIC_ROW
 from aerorisk.sources.topics import decode_flight_messages, quarantine_messages

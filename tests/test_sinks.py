@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import tempfile
+from collections import Counter
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 from aerorisk.operators.windows import risk_stats_ordered, top_country_windows
 from aerorisk.plans import collector
 from aerorisk.plans.audits import enriched_feature_rows, write_enriched_features
-from aerorisk.sources import decodable_enriched, read_table
+from aerorisk.plans.producer import published_counts
+from aerorisk.sources import decodable_enriched, latest_snapshot_records, read_table
+from aerorisk.sources.topics import write_quarantine
 from aerorisk import jobs
 from helpers import assert_same, rows
 
@@ -40,6 +43,37 @@ def test_collector_writes_snapshots_and_features(spark, sf01):
     assert_same(rows(back), rows(features), cols)
 
 
+def test_snapshots_can_be_replayed(spark, sf01):
+    polls, resp = read_table(spark, sf01, "position_polls"), read_table(spark, sf01, "weather_responses")
+    enriched = collector.enriched_sample(polls, resp, collector.COLLECTOR_SAMPLE)
+    back = rows(latest_snapshot_records(collector.snapshot_files(enriched)))
+    newest = rows(enriched.where(F.col("timestamp") == enriched.agg(F.max("timestamp")).first()[0]))
+    assert newest
+    assert_same(back, newest, ["icao24", "callsign", "latitude", "timestamp", "temperature", "weather_main", "risk_level"])
+
+
+def test_states_and_rejected_rows_are_written(spark, sf01):
+    out = tempfile.mkdtemp(prefix="aerorisk-states-")
+    polls = read_table(spark, sf01, "position_polls")
+    collector.write_states(polls, f"{out}/states", f"{out}/rejected")
+    states = jobs.decode_position_polls_job(spark, sf01)
+    lines = [json.loads(x) for p in Path(f"{out}/states").rglob("*.json") for x in p.read_text().splitlines()]
+    assert len(lines) == states.count() and all("squawk" in r for r in lines)
+    expected = jobs.quarantine_position_polls(spark, sf01)
+    assert_same(rows(spark.read.parquet(f"{out}/rejected")), rows(expected), expected.columns)
+
+    write_quarantine(f"{out}/messages", read_table(spark, sf01, "flight_messages"), read_table(spark, sf01, "enriched_messages"))
+    expected = jobs.quarantine_messages(spark, sf01)
+    assert_same(rows(spark.read.parquet(f"{out}/messages")), rows(expected), expected.columns)
+
+
+def test_published_messages_are_counted_per_poll(spark, sf01):
+    flights, enriched = jobs.publish_flight_topic(spark, sf01), jobs.publish_enriched_topic(spark, sf01)
+    found = rows(published_counts(flights, enriched))
+    assert sum(r["raw_count"] for r in found) == flights.count()
+    assert {r["poll_id"]: r["enriched_count"] for r in found if r["enriched_count"]} == Counter(r["poll_id"] for r in enriched.select("poll_id").collect())
+
+
 def test_enriched_features_partitioned_by_day(spark, sf01):
     out = tempfile.mkdtemp(prefix="aerorisk-features-")
     feats = enriched_feature_rows(decodable_enriched(read_table(spark, sf01, "enriched_messages")))
