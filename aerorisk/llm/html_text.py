@@ -27,12 +27,15 @@ TOKENS = re.compile(
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 CONTAINERS = frozenset("article aside body dialog div footer form header li main nav ol section table ul".split())
 
-# What a container is, by its tag or by a word in its class, id or role.
-CONTENT, NEUTRAL, BOILERPLATE = 1, 0, -1
+# What a container is, by its tag or by a name in its class, id or role.
+# NAMED is boilerplate by name only, which an article inside may overrule.
+CONTENT, NEUTRAL, BOILERPLATE, NAMED = 1, 0, -1, -2
 TAG_ROLES = {"article": CONTENT, "main": CONTENT} | dict.fromkeys(("nav", "footer", "aside", "form", "dialog"), BOILERPLATE)
-NAMED_BOILERPLATE = re.compile(
-    r"(?:^|[\s_\"'=-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|menu|nav\w*|newsletter|notice|popup|promo\w*|related|replies|share|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_\"'-])", re.I
-)
+
+# A name counts as a whole: "site-footer" is a footer, but "has-sidebar" is not a sidebar.
+PART = r"(?:ads?|advert\w*?|banner|breadcrumbs?|comments?|cookies?|disqus|footer|menu|nav[^\W_]*|newsletter|notice|popup|promo\w*?|related|replies|share|sidebar|social|sponsor\w*?|subscribe|widget)"
+BESIDE = r"(?:area|article|bar|body|bottom|box|buttons?|entry|global|items?|links?|list|main|page|posts?|primary|secondary|site|top)"
+NAMED_BOILERPLATE = re.compile(rf"(?<![^\s\"'])(?:{BESIDE}[_-]+)*{PART}(?:[_-]+(?:{PART}|{BESIDE}|\d+))*(?![^\s\"'])", re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 # Labelled blocks of made-up pages: container role, words, linked words, and whether it is content.
@@ -71,7 +74,7 @@ def blocks(page: str) -> list[Block]:
         if parts:
             text = " ".join(html.unescape("".join(t for t, _ in parts)).split())
             if text:
-                found.append(Block(open_tags[-1][1] if open_tags else NEUTRAL, text, text.count(" ") + 1, sum(len(t.split()) for t, linked in parts if linked)))
+                found.append(Block(max(open_tags[-1][1], BOILERPLATE) if open_tags else NEUTRAL, text, text.count(" ") + 1, sum(len(t.split()) for t, linked in parts if linked)))
             parts.clear()
 
     for token in TOKENS.finditer(page):
@@ -98,12 +101,21 @@ def blocks(page: str) -> list[Block]:
 
 
 def role_of(tag: str, attributes: str, outer: int) -> int:
-    """Boilerplate stays so all the way down; a page's header is boilerplate, an article's is not."""
-    if outer == BOILERPLATE or any(NAMED_BOILERPLATE.search(m[1]) for m in NAMES.finditer(attributes)) and tag not in ("body", "main", "article"):
+    """Boilerplate stays so all the way down, except for an article in a container that only its name makes so.
+
+    An article that is itself named so, such as a comment, stays with its container. A page's header is
+    boilerplate, an article's is not.
+    """
+    if outer == BOILERPLATE:
+        return BOILERPLATE
+    named = any(NAMED_BOILERPLATE.search(m[1]) for m in NAMES.finditer(attributes))
+    if tag in ("main", "article"):
+        return NAMED if named and outer == NAMED else CONTENT
+    if TAG_ROLES.get(tag) == BOILERPLATE:
         return BOILERPLATE
-    if tag == "header":
-        return outer or BOILERPLATE
-    return TAG_ROLES.get(tag, outer)
+    if outer == NAMED or named and tag != "body":
+        return NAMED
+    return outer or BOILERPLATE if tag == "header" else outer
 
 
 def features(page: list[tuple[int, int, int]]) -> np.ndarray:
