@@ -26,19 +26,33 @@ from aerorisk.llm.storage import keep
 
 @dataclass(frozen=True)
 class Rule:
-    """``value`` is the group that holds the secret itself, at least ``shortest`` characters long."""
+    """``value`` is the group that holds the secret itself, at least ``shortest`` characters long.
+
+    A ``block`` spans lines in which other rules can match too; it is replaced before they cut it up.
+    """
 
     kind: str
     pattern: str
     value: int = 0
     shortest: int = 1
+    block: bool = False
 
 
+# A key block reaches to its END line. Where that is missing, it reaches over the base64 that
+# follows: long or padded runs, whatever parts them, and one short last line.
+# The possessive repeats keep Java's matcher from recursing once per character.
+KEY_BLOCK = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"""|(?:(?:\\[nrt]|[\s"',>#*|+\\])*+(?:(?:Proc-Type|DEK-Info):(?:[^\n\\])*+|[A-Za-z0-9+/]{16,}+={0,2}|[A-Za-z0-9+/]++={1,2}))*+"""
+    r"""(?:(?:\r?\n|(?:\\r)?\\n|\x20)[\x20\t"'>#*|]*+[A-Za-z0-9+/]++(?=[\x20\t"',+]*+(?:[\r\n\\]|$)))?+)"""
+)
+
 RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", value=2, shortest=6),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", KEY_BLOCK, block=True),
     Rule("hub_token", r"(?:ghp|gho|ghu|ghs|ghr)_[A-Za-z0-9]{36,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
 )
@@ -154,7 +168,7 @@ def scan(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
 def redact(text: Column, rules: tuple[Rule, ...] = RULES, mark: str = "[secret]") -> Column:
     """``text`` with each rule's secret values replaced by ``mark``; names and marks before them stay."""
-    for rule in rules:
+    for rule in sorted(rules, key=lambda rule: not rule.block):
         if rule.value:
             head, tail = rule.pattern.rsplit("(", 1)
             flags, body = re.match(r"(\(\?i\))?(.*)", head, re.S).groups()
