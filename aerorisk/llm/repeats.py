@@ -28,7 +28,7 @@ from aerorisk.llm.words import Words, alphabet, combine, mix, split_words, text_
 WORDS = alphabet()
 ROUNDS = 6
 
-RUNS = "anchor long, doc_id long, start int, windows array<int>"
+RUNS = "anchor long, doc_id long, start int, windows array<long>"
 KEPT = "doc_id long, n_words long, n_removed long, kept string"
 
 
@@ -80,10 +80,10 @@ def anchors(words: Words, width: int) -> np.ndarray:
 
 
 def runs(documents: DataFrame, width: int) -> DataFrame:
-    """Neighbouring windows with the same anchor, as one row with the first one's place and 32 bits of each one's hash.
+    """Neighbouring windows with the same anchor, as one row with the first one's place and each one's hash.
 
-    Windows are equal if anchor and hash are: different ones are mistaken for
-    each other with a chance of 2**-32 if they share an anchor, else never.
+    Windows are equal if anchor and hash are. Different ones that share an
+    anchor are mistaken for each other with a chance of 2**-64.
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +97,7 @@ def runs(documents: DataFrame, width: int) -> DataFrame:
                     continue
                 name, text = name[starts], words.text_of[starts]
                 begins = np.flatnonzero(np.r_[True, (name[1:] != name[:-1]) | (text[1:] != text[:-1]) | (starts[1:] != starts[:-1] + 1)])
-                windows = combine(words.hashes, width)[starts].astype(np.uint32).view(np.int32)
+                windows = combine(words.hashes, width)[starts].view(np.int64)
                 columns = [name[begins].view(np.int64), ids[at + text[begins]], (starts - words.first[text])[begins].astype(np.int32)]
                 grouped = pa.ListArray.from_arrays(pa.array(np.r_[begins, len(starts)], pa.int32()), pa.array(windows))
                 yield pa.RecordBatch.from_arrays([*map(pa.array, columns), grouped], [c.split()[0] for c in RUNS.split(", ")])
