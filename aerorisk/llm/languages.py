@@ -14,12 +14,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerorisk.llm.words import mix, text_slices
 
-SAMPLE_TEXTS = 6000  # labelled texts that the model is fitted on, at most
+SAMPLE_TEXTS = 6000  # labelled texts that the model is fitted on, dealt out by how common each language is
+LANGUAGE_TEXTS = 200  # the least share of a language, or all it has
 SPAN_WORDS = (2, 8, 40)  # one span of each length from each of them
 BUCKETS = 1 << 15
 SIZES = (2, 3, 4)  # bytes of an n-gram
@@ -124,16 +125,25 @@ def _bag(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit(documents: DataFrame, usable: Column) -> Model:
-    """Train on spans of at most SAMPLE_TEXTS labelled rows of ``documents`` (doc_id, text, lang) where ``usable`` holds."""
-    labelled = documents.where(usable & F.col("lang").isNotNull())
-    # The lowest hashes of ids are the sample; a threshold leaves about twice as many to sort, however large the corpus.
-    share = 2 * SAMPLE_TEXTS / max(1, labelled.count())
+    """Train on spans of a sample of the labelled rows of ``documents`` (doc_id, text, lang) where ``usable`` holds.
+
+    Every language with a lettered text is in the sample, however rare it is.
+    """
+    # The lowest hashes of ids in each language are its sample; a threshold leaves about twice as many to sort, however large the corpus.
+    labelled = documents.where(usable & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    total = sum(sizes.values())
+    quotas = {lang: max(LANGUAGE_TEXTS, -(-SAMPLE_TEXTS * n // max(total, SAMPLE_TEXTS))) for lang, n in sizes.items()}
+    limits = [(lang, quotas[lang], 2**64 * min(n, 2 * quotas[lang]) // n - 2**63 - 1) for lang, n in sizes.items()]
     rank = F.xxhash64("doc_id")
-    rows = labelled.where(rank < int((share - 0.5) * 2**64)) if share < 1 else labelled
+    asked = documents.sparkSession.createDataFrame(limits, "lang string, quota long, highest long")
+    rows = labelled.join(F.broadcast(asked), "lang").where(rank <= F.col("highest"))
     words = F.split("text", r"\s+")
     spans = [F.array_join(F.slice(words, F.pmod(F.xxhash64("doc_id", F.lit(n)), F.greatest(F.size(words) - n, F.lit(1))).cast("int") + 1, n), " ") for n in SPAN_WORDS]
-    short = rows.where(F.col("text").rlike(r"\p{L}")).select("doc_id", rank.alias("rank"), "lang", F.array(*spans).alias("spans"))
-    found = short.orderBy("rank", "doc_id").limit(SAMPLE_TEXTS).select("lang", F.explode("spans").alias("span")).toArrow()
+    short = rows.select("doc_id", rank.alias("rank"), "lang", "quota", F.array(*spans).alias("spans"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("rank", "doc_id"))
+    chosen = short.withColumn("place", place).where("place <= quota")
+    found = chosen.orderBy("rank", "doc_id").select("lang", F.explode("spans").alias("span")).toArrow()
     return train(found["span"].to_pylist(), found["lang"].to_pylist())
 
 
