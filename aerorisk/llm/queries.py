@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerorisk.llm import decontamination, html_text, languages, near_vectors, packing, repeats, secret_scan, set_join, suffix_tree, warc
+from aerorisk.llm import decontamination, html_text, languages, middle_filling, near_vectors, packing, repeats, secret_scan, set_join, suffix_tree, warc
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -108,3 +108,10 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents grouped by links of at least 75 per cent equal five-word shingles."""
     return set_join.near_duplicates(_table(spark, root, "documents"), percent=75)
+
+
+def middle_filling_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, with digests of the output and of the text rebuilt from it."""
+    found = middle_filling.fill_in_middle(_table(spark, root, "documents"), seed=1, plain_percent=10, spm_percent=20)
+    digests = [F.sha2("output", 256).alias("output_sha256"), F.sha2(middle_filling.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256")]
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
