@@ -29,7 +29,9 @@ def parse_object(text: Column | str, schema: T.StructType) -> Column:
     t = F.col(text) if isinstance(text, str) else text
     pair = F.from_json(F.concat(F.lit("["), t, F.lit("\n,{}]")), T.ArrayType(_untyped(schema)), _OPTIONS)
     core = F.btrim(t, F.lit(" \t\n\r"))
-    return F.when(core.startswith("{") & core.endswith("}"), F.when(F.size(pair) == 2, F.get(pair, F.lit(0))))
+    # The lambda's argument keeps the parse from being repeated for each use of it.
+    only = F.get(F.transform(F.array(pair), lambda found: F.when(F.size(found) == 2, F.get(found, F.lit(0)))), F.lit(0))
+    return F.when(core.startswith("{") & core.endswith("}"), only)
 
 
 def is_json_object(text: Column | str) -> Column:

@@ -14,6 +14,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# 0001-01-01T00:00:00Z and 9999-12-31T23:59:59Z
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
+
+def epoch_time(seconds: Column | str) -> Column:
+    """Epoch seconds as a timestamp; NULL outside the years 1 to 9999, as of a time sent in microseconds."""
+    return F.when(_col(seconds).between(FIRST_SECOND, LAST_SECOND), F.timestamp_seconds(_col(seconds)))
+
+
 def utc_date(ts: Column | str) -> Column:
     """UTC calendar date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / F.lit(86400)).cast("int"))

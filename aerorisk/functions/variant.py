@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+_NUMBERS = ("TI", "SM", "IN", "BI", "DO", "FL", "DE")  # how the names of number types begin; DECIMAL has many forms
 
 
 def typed_value(v: Column, dtype: T.DataType) -> Column:
@@ -23,8 +24,7 @@ def typed_value(v: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.BooleanType):
         return F.when(t == F.lit("BOOLEAN"), F.try_variant_get(v, "$", "boolean"))
     if isinstance(dtype, T.DoubleType):
-        ok = t.isin(*_INTEGRAL, "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
-        return F.when(ok, F.try_variant_get(v, "$", "double"))
+        return F.when(F.left(t, F.lit(2)).isin(*_NUMBERS), F.try_variant_get(v, "$", "double"))
     if isinstance(dtype, T.LongType):
         return F.when(t.isin(*_INTEGRAL), F.try_variant_get(v, "$", "bigint"))
     if isinstance(dtype, T.IntegerType):

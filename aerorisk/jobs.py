@@ -424,28 +424,31 @@ def high_risk_alert_stream(spark: SparkSession, root: str) -> DataFrame:
 def dashboard_state_stream(spark: SparkSession, root: str) -> DataFrame:
     """Run the dashboard fold over the whole topic; return its published views
     in long form: one row per (view, item) with a JSON payload."""
-    from aerorisk.streaming.dashboard import DashboardState, start_dashboard
+    published = dashboard_state_snapshot(spark, root)
+    return published.select("view", F.col("item").cast("bigint").alias("item"), F.to_json(F.struct(*published.columns[2:])).alias("payload"))
 
-    folder = run_folder(spark, "dashboard_state_stream")
+
+def dashboard_state_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Fold the enriched topic from its earliest message; return everything the
+    dashboard then shows: one row per view and item."""
+    from aerorisk.streaming.dashboard import DashboardState, snapshot, start_dashboard
+
+    folder = run_folder(spark, "dashboard_state")
     stream = read_table_stream(spark, root, "enriched_messages")
-    q = start_dashboard(stream, f"{folder}/checkpoint", f"{folder}/state", trigger={"availableNow": True})
-    q.awaitTermination()
-    state = DashboardState(f"{folder}/state")
-    parts = []
-    for view, df, order in [
-        ("totals", state.read(spark, "totals"), F.lit(1)),
-        ("top_countries", state.top_countries(spark), F.col("rank")),
-        ("latest_alerts", state.read(spark, "alerts"), F.col("ordinal")),
-        ("recent_flights", state.read(spark, "recent"), F.col("ordinal")),
-        ("risk_trend", state.read(spark, "trend"), F.unix_seconds(F.col("second"))),
-    ]:
-        if df is not None:
-            parts.append(df.select(F.lit(view).alias("view"), order.cast("bigint").alias("item"),
-                                   F.to_json(F.struct(*df.columns)).alias("payload")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    start_dashboard(stream, f"{folder}/checkpoint", f"{folder}/state", trigger={"availableNow": True}).awaitTermination()
+    return snapshot(DashboardState(f"{folder}/state").views(spark))
+
+
+def enrich_flight_topic(spark: SparkSession, root: str) -> DataFrame:
+    """Stream: weather and delay risk for every airborne raw report, as messages for the enriched topic."""
+    from aerorisk.operators.joins import weather_intervals
+    from aerorisk.streaming.jobs import enriched_reports
+
+    folder = run_folder(spark, "weather_intervals")
+    # Worked out once, not anew for every batch of the stream.
+    weather_intervals(_weather(spark, root)).write.parquet(folder)
+    intervals = spark.read.parquet(folder)
+    return _run_stream(spark, root, "flight_messages", "enrich_flight_topic", lambda messages: enriched_reports(messages, intervals), "append")
 
 
 def top_country_windows(spark: SparkSession, root: str) -> DataFrame:

@@ -11,14 +11,19 @@
   per (cell, minute) and each flight takes the last lookup before it; the
   last lookup of earlier minutes is carried in as one more row.  Work grows
   with flights plus lookups, never with their product.
+* ``weather_intervals`` and ``join_weather_intervals``: the same choice for
+  streams, which take no windows over rows.  When each lookup is the newest is
+  worked out once from the lookups alone; a report then meets one interval.
 * ``latest_at_points``: the newest lookup at each named point.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerorisk.functions.timeutil import epoch_time
+
 WEATHER_COLUMNS = [
     "request_id",
     "requested_at",
@@ -64,7 +69,7 @@ def join_weather_exact(
         *[F.col(c).alias(f"_w_{c}") for c in needed],
     ).withColumn("_w_b", F.floor(F.unix_micros(F.col("_w_requested_at")) / F.lit(width_us)).cast("bigint"))
     w = w.select("*", F.explode(F.array(F.col("_w_b") - 1, F.col("_w_b"))).alias("_probe")).drop("_w_b")
-    s = states.withColumn("_t", F.timestamp_seconds(F.col("timestamp"))).withColumn(
+    s = states.withColumn("_t", epoch_time("timestamp")).withColumn(
         "_tb", F.floor(F.col("timestamp") / F.lit(int(window_seconds))).cast("bigint")
     )
     cond = (
@@ -113,8 +118,10 @@ def with_lookup_flag(points: DataFrame, weather: DataFrame, keys: list[str], win
     ).drop("_tb")
 
 
-def _cell(col: str, cell: float):
-    return F.floor(F.col(col) / F.lit(float(cell))).cast("bigint")
+def _cell(col: str, cell: float) -> Column:
+    """The grid cell of a coordinate; NULL for NaN and infinity, which lie in none."""
+    finite = F.abs(col) < F.lit(float("inf"))
+    return F.when(finite, F.floor(F.col(col) / F.lit(float(cell))).cast("bigint"))
 
 
 def join_weather_asof(
@@ -169,6 +176,43 @@ def join_weather_asof(
     return found.select("_f.*", *[F.when(fresh, F.col("_n._w")[c]).alias(c) for c in weather_columns])
 
 
+def weather_intervals(
+    weather: DataFrame, cell: float = 1.0, max_age_seconds: int = 3600, weather_columns: list[str] | None = None, bucket_seconds: int = 600
+) -> DataFrame:
+    """When each lookup is its grid cell's newest, in whole seconds: from ``_since`` to before ``_until``.
+
+    Reports carry whole seconds, so of the lookups within one second only the
+    last can be chosen. A cell therefore has at most ``bucket_seconds``
+    intervals in each of the buckets under which they are listed, however many
+    lookups were made.
+    """
+    second = F.ceil(F.unix_micros("requested_at") / F.lit(1_000_000)).cast("bigint")
+    chosen = F.max_by(F.struct(*(weather_columns or WEATHER_COLUMNS), "latitude", "longitude"), F.struct("requested_at", "request_id"))
+    last = (
+        weather.select("*", _cell("latitude", cell).alias("_cx"), _cell("longitude", cell).alias("_cy"), second.alias("_since"))
+        .where("_cx IS NOT NULL AND _cy IS NOT NULL AND _since IS NOT NULL")
+        .groupBy("_cx", "_cy", "_since")
+        .agg(chosen.alias("weather"), F.max("requested_at").alias("_at"))
+    )
+    newer = F.lead("_since").over(Window.partitionBy("_cx", "_cy").orderBy("_since"))
+    too_old = F.floor(F.unix_micros("_at") / F.lit(1_000_000)).cast("bigint") + F.lit(max_age_seconds + 1)
+    valid = last.select("_cx", "_cy", "_since", F.least(newer, too_old).alias("_until"), "weather").where("_since < _until")
+    width = F.lit(bucket_seconds)
+    buckets = F.sequence(F.floor(F.col("_since") / width), F.floor((F.col("_until") - 1) / width))
+    return valid.withColumn("_b", F.explode(buckets))
+
+
+def join_weather_intervals(flights: DataFrame, intervals: DataFrame, cell: float = 1.0, bucket_seconds: int = 600) -> DataFrame:
+    """Each flight (latitude, longitude, timestamp) with ``weather``, the newest lookup in its grid cell
+    not older than the intervals allow; flights without one are dropped. ``flights`` may be a stream.
+    ``cell`` and ``bucket_seconds`` must be those of the intervals."""
+    placed = flights.withColumns(
+        {"_cx": _cell("latitude", cell), "_cy": _cell("longitude", cell), "_b": F.floor(F.col("timestamp") / F.lit(bucket_seconds)).cast("bigint")}
+    )
+    found = placed.join(intervals, ["_cx", "_cy", "_b"]).where((F.col("timestamp") >= F.col("_since")) & (F.col("timestamp") < F.col("_until")))
+    return found.select(*flights.columns, "weather")
+
+
 def latest_at_points(
     points: DataFrame,
     weather: DataFrame,

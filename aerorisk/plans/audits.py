@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerorisk.functions.risk import assess
-from aerorisk.functions.timeutil import utc_date, utc_date_of_epoch, utc_hour
+from aerorisk.functions.timeutil import epoch_time, utc_date, utc_date_of_epoch, utc_hour
 from aerorisk.functions.units import FEET_PER_METRE, MPH_PER_MS_STREAM, altitude_band
 from aerorisk.operators.filters import airborne, is_airborne, is_enrichable
 from aerorisk.operators.joins import with_lookup_flag
@@ -158,9 +158,8 @@ def late_arrivals(raw: DataFrame, enriched: DataFrame) -> DataFrame:
     from aerorisk.sources.topics import ENRICHED_TOPIC, FLIGHT_TOPIC
 
     def part(df: DataFrame, topic: str) -> DataFrame:
-        return df.where(F.col("timestamp").isNotNull()).select(
-            F.lit(topic).alias("topic"), "arrival_time", F.timestamp_seconds("timestamp").alias("event_time")
-        )
+        times = df.select(F.lit(topic).alias("topic"), "arrival_time", epoch_time("timestamp").alias("event_time"))
+        return times.where(F.col("event_time").isNotNull())
 
     both = part(raw, FLIGHT_TOPIC).unionByName(part(enriched, ENRICHED_TOPIC))
     lateness = F.floor((F.unix_micros("arrival_time") - F.unix_micros("event_time")) / F.lit(1_000_000)).cast("bigint")

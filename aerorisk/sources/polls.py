@@ -55,7 +55,8 @@ def parse_polls(polls: DataFrame) -> DataFrame:
         .when(~F.col("_is_object"), F.lit("malformed"))
         .when(F.col("states_v").isNull(), F.lit("no_states"))
     )
-    return parsed.select("poll_id", "requested_at", "status_code", "states_v", "poll_time", reason.alias("reason"))
+    # No filter on the result moves below ``inline``, where it would repeat the parse.
+    return parsed.select("poll_id", "requested_at", "status_code", F.inline(F.array(F.struct("states_v", "poll_time", reason.alias("reason")))))
 
 
 def decode_position_polls(polls: DataFrame, fetch_time: Column | None = None, keep_empty: bool = False) -> DataFrame:

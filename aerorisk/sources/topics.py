@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerorisk.functions.jsontext import parse_object
+from aerorisk.functions.timeutil import epoch_time
 from aerorisk.functions.variant import typed_value
 from aerorisk.sources.schemas import ENRICHED_RECORD, FLIGHT_RECORD
 
@@ -31,13 +32,13 @@ MESSAGE_KEY = ["topic", "partition", "offset"]
 def _parsed_stage(messages: DataFrame, schema: T.StructType) -> DataFrame:
     """Add ``_p``, the parsed value; NULL unless the value is one JSON object.
 
-    The parse is its own projection so each message is parsed once: Catalyst
-    does not inline a non-trivial expression into a projection that uses it
-    several times.
+    ``inline`` keeps this to one parse a message: Catalyst would repeat a
+    projected parse for every use in a filter, which it moves below the
+    projection, but it moves no filter on the result below a generator.
     """
     base = [c for c in messages.columns if c != "value"]
     staged = messages.select(*base, F.col("value").cast("string").alias("_text"))
-    return staged.select(*base, "_text", parse_object("_text", schema).alias("_p"))
+    return staged.select(*base, "_text", F.inline(F.array(F.struct(parse_object("_text", schema).alias("_p")))))
 
 
 def unique_messages(df: DataFrame, key: list[str] | None = None) -> DataFrame:
@@ -73,7 +74,7 @@ def decode_flight_messages(messages: DataFrame, dedupe: bool = True, where: Colu
         *_message_columns(staged),
         F.col("key").cast("string").alias("key_text"),
         *fields,
-    ).withColumn("event_time", F.timestamp_seconds(F.col("timestamp")))
+    ).withColumn("event_time", epoch_time("timestamp"))
     if where is not None:
         out = out.where(where)
     if dedupe:

@@ -11,11 +11,14 @@ from __future__ import annotations
 
 import argparse
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from aerorisk.operators.joins import weather_intervals
 from aerorisk.operators.windows import risk_stats_ordered, top_country_windows
+from aerorisk.sources import decode_weather_responses, read_table
 from aerorisk.streaming import jobs
 from aerorisk.streaming.dashboard import start_dashboard
 
@@ -73,6 +76,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--checkpoints", required=True, help="shared checkpoint folder")
     p.add_argument("--results", required=True, help="shared folder for the result tables")
     p.add_argument("--dashboard", action="store_true", help="also fold the enriched topic, from its first message, into the dashboard's state")
+    p.add_argument("--weather", help="folder of the landed tables; weather_responses there enriches every airborne report, published to the enriched topic")
     args = p.parse_args(argv)
     spark = build_session("aerorisk-streams")
     flights = read_kafka(spark, args.kafka, FLIGHT_TOPIC)
@@ -81,6 +85,11 @@ def main(argv: list[str] | None = None) -> None:
     if args.dashboard:
         history = read_kafka(spark, args.kafka, ENRICHED_TOPIC, starting_offsets="earliest")
         queries.append(start_dashboard(history, f"{args.checkpoints}/dashboard", f"{args.results}/dashboard", dedupe=False))
+    if args.weather:
+        table = f"{args.results}/weather_intervals/{uuid.uuid4().hex}"
+        weather_intervals(decode_weather_responses(read_table(spark, args.weather, "weather_responses"))).write.parquet(table)
+        messages = jobs.enriched_reports(flights, spark.read.parquet(table), dedupe=False)
+        queries.append(jobs.start_topic(messages, f"{args.checkpoints}/enrich", args.kafka, ENRICHED_TOPIC))
     await_all(spark, queries)
 
 

@@ -12,7 +12,7 @@ from aerorisk.plans import audits, dashboard
 from aerorisk.sources import decodable_enriched, decode_flight_messages, read_table
 from aerorisk.sources.schemas import TOPIC_ROW
 from aerorisk.streaming import jobs as sjobs
-from aerorisk.streaming.dashboard import DashboardState, start_dashboard
+from aerorisk.streaming.dashboard import SNAPSHOT, DashboardState, snapshot, start_dashboard
 from aerorisk.streaming.jobs import read_result, start_table
 from aerorisk.streaming.state import final_state, start_aircraft_state
 from aerorisk.streaming.sinks import VersionedTable
@@ -124,22 +124,43 @@ def test_risk_stats_stream(spark, sf01, enriched_folder):
     assert_same(got, exp, ["risk_level", "window_start", "flight_count", "avg_delay_prob", "avg_temp"])
 
 
-def test_dashboard_fold_equals_batch_views(spark, sf01, enriched_folder):
-    folder, publish = enriched_folder
-    publish_all(publish)
-    q = start_dashboard(stream_of(spark, folder), f"{folder}/chk_dash", f"{folder}/dash")
-    q.processAllAvailable()
-    q.stop()
-    state = DashboardState(f"{folder}/dash")
-    records = decodable_enriched(read_table(spark, sf01, "enriched_messages"))
-    assert rows(state.read(spark, "totals")) == rows(dashboard.running_risk_totals(records))
-    assert sorted(r["name"] for r in rows(state.top_countries(spark))) == sorted(
-        r["name"] for r in rows(dashboard.top_countries(dashboard.country_counts(records))))
-    cards = dashboard.latest_alerts(dashboard.alert_cards(records))
-    assert_same(rows(state.read(spark, "alerts")), rows(cards), ["ordinal", "partition", "offset"])
-    recent = dashboard.recent_flights(dashboard.activity_rows(records))
-    assert_same(rows(state.read(spark, "recent")), rows(recent), ["ordinal", "partition", "offset", "risk"])
-    assert_same(rows(state.read(spark, "trend")), rows(dashboard.risk_trend(records)), ["second", "high", "medium", "low"])
+def assert_snapshot_equals_views(found, records):
+    cards, activity = dashboard.alert_cards(records), dashboard.activity_rows(records)
+    trend = [dict(r, item=i) for i, r in enumerate(sorted(rows(dashboard.risk_trend(records)), key=lambda r: r["second"]), 1)]
+    views = {
+        "totals": [dict(r, item=1) for r in rows(dashboard.running_risk_totals(records))],
+        "top_countries": [dict(r, item=r.pop("rank")) for r in rows(dashboard.top_countries(dashboard.country_counts(records)))],
+        "high_risk_flights": [dict(r, item=r.pop("ordinal")) for r in rows(dashboard.latest_alerts(cards))],
+        "recent_flights": [dict(r, item=r.pop("ordinal")) for r in rows(dashboard.recent_flights(activity))],
+        "history": trend,
+    }
+    expected = [dict.fromkeys(SNAPSHOT) | r | {"view": view} for view, items in views.items() for r in items]
+    assert_same(rows(found), expected, SNAPSHOT)
+
+
+def test_dashboard_state_does_not_depend_on_the_order_of_messages(spark, sf01, tmp_path):
+    messages = read_table(spark, sf01, "enriched_messages")
+
+    def land(part):
+        # Seconds are torn apart: messages of one second land in different batches, the newest first.
+        some = messages.where(F.pmod(F.xxhash64("offset"), F.lit(3)) == part)
+        some.orderBy(F.desc("timestamp")).coalesce(1).write.mode("append").parquet(f"{tmp_path}/input")
+
+    for parts in ((2, 0), (1, 2)):  # the second run starts anew and reads some messages again
+        for part in parts:
+            land(part)
+        q = start_dashboard(stream_of(spark, tmp_path), f"{tmp_path}/chk", f"{tmp_path}/dash")
+        q.processAllAvailable()
+        q.stop()
+    state = DashboardState(f"{tmp_path}/dash")
+    records = decodable_enriched(messages)
+    assert_snapshot_equals_views(state.published.read(spark), records)
+    assert_snapshot_equals_views(snapshot(state.views(spark)), records)
+
+
+def test_dashboard_without_messages_shows_zeros(spark, tmp_path):
+    found = rows(snapshot(DashboardState(f"{tmp_path}/none").views(spark)))
+    assert [(r["view"], r["item"], r["total_flights"], r["high_risk"]) for r in found] == [("totals", 1, 0, 0)]
 
 
 def test_aircraft_state_upsert_equals_batch(spark, sf01, flight_folder):
