@@ -451,6 +451,42 @@ def enrich_flight_topic(spark: SparkSession, root: str) -> DataFrame:
     return _run_stream(spark, root, "flight_messages", "enrich_flight_topic", lambda messages: enriched_reports(messages, intervals), "append")
 
 
+def history_store(spark: SparkSession, root: str) -> DataFrame:
+    """Load all landed feeds into a new history store; return its balance per feed and day."""
+    from aerorisk.plans import history
+
+    store = run_folder(spark, "history_store")
+    history.load({source: read_table(spark, root, source) for source in history.FEEDS}, store)
+    return history.balance(spark, store)
+
+
+def airport_delay_outlook(spark: SparkSession, root: str) -> DataFrame:
+    """Per airport and hour: aircraft nearby, weather risk, and expected delays."""
+    return weather_views.airport_delay_outlook(read_table(spark, root, "airports"), _raw(spark, root, _airborne(), dedupe=False), _weather(spark, root))
+
+
+def risk_alert_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """One notification per aircraft and high-risk episode."""
+    return audits.risk_alert_episodes(audits.enriched_feature_rows(_decodable(spark, root)))
+
+
+def snapshot_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Write the snapshot files of every poll, all states and the enriched sample, and read them back."""
+    from aerorisk.sources.snapshots import read_files, snapshot_elements, write_files
+
+    folder = run_folder(spark, "snapshot_archive")
+    write_files(collector.state_files(_polls(spark, root)), folder)
+    write_files(collector.snapshot_files(collector.enriched_sample(_polls(spark, root), _responses(spark, root), collector.COLLECTOR_SAMPLE)), folder)
+    return snapshot_elements(read_files(spark, folder))
+
+
+def feature_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Write the feature table as CSV and return what is read from it."""
+    folder = run_folder(spark, "feature_csv")
+    collector.write_feature_csv(feature_table(spark, root), folder)
+    return collector.read_feature_csv(spark, folder)
+
+
 def top_country_windows(spark: SparkSession, root: str) -> DataFrame:
     """The ten busiest (country, 30-second window) pairs, as the country
     stream's console shows them."""

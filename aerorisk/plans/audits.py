@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from aerorisk.functions.risk import assess
 from aerorisk.functions.timeutil import epoch_time, utc_date, utc_date_of_epoch, utc_hour
 from aerorisk.functions.units import FEET_PER_METRE, MPH_PER_MS_STREAM, altitude_band
+from aerorisk.operators.episodes import episodes
 from aerorisk.operators.filters import airborne, is_airborne, is_enrichable
 from aerorisk.operators.joins import with_lookup_flag
 from aerorisk.operators.keyed import pick_by_key
@@ -153,6 +154,17 @@ def altitude_quantiles_by_country(flights: DataFrame, accuracy: int = 10000) ->
     )
 
 
+def risk_alert_episodes(features: DataFrame) -> DataFrame:
+    """One row per aircraft and unbroken run of HIGH records, with its all-clear.
+
+    ``features`` has one row per aircraft and time (``enriched_feature_rows``).
+    Records without a known level neither start, continue nor end a run.
+    """
+    known = features.where(F.col("delay_risk").isin("HIGH", "MEDIUM", "LOW"))
+    found = episodes(known, F.col("delay_risk") == F.lit("HIGH"), ["callsign", "origin_country", "weather_condition"])
+    return found.withColumnRenamed("last_at", "last_high_at")
+
+
 def late_arrivals(raw: DataFrame, enriched: DataFrame) -> DataFrame:
     """Lateness of messages against their poll time, per topic and UTC hour."""
     from aerorisk.sources.topics import ENRICHED_TOPIC, FLIGHT_TOPIC

@@ -20,6 +20,8 @@ from aerorisk.operators.joins import WEATHER_COLUMNS, join_weather_exact
 from aerorisk.operators.ordering import first_n_per_group
 from aerorisk.operators.sampling import stride_sample
 from aerorisk.sources.polls import decode_position_polls, quarantine_position_polls
+from aerorisk.sources.schemas import FLIGHT_RECORD
+from aerorisk.sources.snapshots import write_files
 from aerorisk.sources.weather import decode_weather_responses
 
 COLLECTOR_SAMPLE = 30
@@ -168,6 +170,8 @@ def risk_summary(records: DataFrame, level_col: str = "risk_level") -> DataFrame
 
 # ------------------------------------------------------------------ sinks
 
+FLIGHT_KEYS = FLIGHT_RECORD.fieldNames()
+
 
 def snapshot_records(enriched: DataFrame) -> DataFrame:
     """Enriched rows shaped as snapshot records (flight keys + nested weather
@@ -177,71 +181,65 @@ def snapshot_records(enriched: DataFrame) -> DataFrame:
         *[F.col(c) for c in WEATHER_COLUMNS if c not in ("request_id", "requested_at")],
         F.col("fetch_time"),
     )
-    flight_keys = [
-        "icao24", "callsign", "origin_country", "time_position", "last_contact", "longitude", "latitude",
-        "baro_altitude", "on_ground", "velocity", "true_track", "vertical_rate", "sensors", "geo_altitude",
-        "squawk", "spi", "position_source", "timestamp", "fetch_time",
-    ]
     return enriched.select(
         F.col("timestamp").alias("snapshot"),
+        "poll_id",
         "position",
-        *flight_keys,
+        *FLIGHT_KEYS,
         weather.alias("weather"),
         F.struct("risk_level", "risk_factors", "delay_probability").alias("delay_assessment"),
     )
 
 
-def write_snapshots(enriched: DataFrame, path: str) -> None:
-    """One JSON snapshot per poll, partitioned by poll time, nulls written out."""
-    (
-        snapshot_records(enriched)
-        .repartition("snapshot")
-        .sortWithinPartitions("snapshot", "position")
-        .drop("position")
-        .write.option("ignoreNullFields", "false")
-        .partitionBy("snapshot")
-        .json(path)
-    )
+def snapshot_files(enriched: DataFrame) -> DataFrame:
+    """The enriched sample as files to replay: file_name and body, one JSON array per poll time."""
+    records = snapshot_records(enriched)
+    keys = [c for c in records.columns if c not in ("snapshot", "poll_id", "position")]
+    return _arrays("enriched_flights_", records, keys)
 
 
-def snapshot_files(enriched: DataFrame) -> DataFrame:
-    """The snapshots as files to replay: file_name and body, one JSON array per poll time.
+def state_files(polls: DataFrame) -> DataFrame:
+    """All states of every poll as files: file_name and body, one JSON array per poll time.
 
-    A poll's sample is small, so its array fits one row.
+    A poll without a time is filed under the second of its request.
     """
-    records = snapshot_records(enriched)
-    keys = [c for c in records.columns if c not in ("snapshot", "position")]
-    ordered = F.array_sort(F.collect_list(F.struct("position", json_text(F.struct(*keys)).alias("text"))))
+    states = decode_position_polls(polls, keep_request=True)
+    return _arrays("sample_flights_", states.withColumn("snapshot", F.coalesce("timestamp", F.unix_seconds("requested_at"))), FLIGHT_KEYS)
+
+
+def _arrays(prefix: str, records: DataFrame, keys: list[str]) -> DataFrame:
+    """One poll's records are few, so its array fits one row."""
+    ordered = F.sort_array(F.collect_list(F.struct("poll_id", "position", json_text(F.struct(*keys)).alias("text"))))
     return records.groupBy("snapshot").agg(ordered.alias("r")).select(
-        F.concat(F.lit("enriched_flights_"), "snapshot", F.lit(".json")).alias("file_name"),
+        F.concat(F.lit(prefix), F.coalesce(F.col("snapshot").cast("string"), F.lit("unknown")), F.lit(".json")).alias("file_name"),
         F.concat(F.lit("["), F.array_join("r.text", ","), F.lit("]")).alias("body"),
     )
 
 
 def write_states(polls: DataFrame, snapshot_path: str, quarantine_path: str) -> None:
-    """Every poll's decoded states as JSON in a folder named by the poll time, nulls
-    written out, and the polls that yield none, with the reason, as a table beside them."""
-    states = decode_position_polls(polls).withColumn("snapshot", F.col("timestamp"))
-    by_poll = states.repartition("poll_id").sortWithinPartitions("snapshot", "poll_id", "position")
-    by_poll.write.option("ignoreNullFields", "false").partitionBy("snapshot").json(snapshot_path)
+    """All polls' states as JSON files, and the polls that yield none, with the reason, as a table beside them."""
+    write_files(state_files(polls), snapshot_path)
     quarantine_position_polls(polls).write.parquet(quarantine_path)
 
 
+# Quotes are doubled, so a backslash is only a backslash; white space and line breaks stay as they are.
+CSV_FORM = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_feature_csv(features: DataFrame, path: str) -> None:
     """The feature table as CSV with a header row and no index column.
 
-    Empty text is written quoted (``""``) and a missing value as nothing, so
-    the two stay distinct.
+    Empty text is written as ``""`` and a missing value as nothing, so the two
+    stay distinct.
     """
-    features.write.option("header", "true").csv(path)
+    features.write.options(**CSV_FORM).csv(path)
 
 
 def read_feature_csv(spark, path: str, schema=None) -> DataFrame:
     """Read a feature CSV back exactly: ``""`` is empty text, a bare empty field NULL."""
     from aerorisk.sources.schemas import FEATURE_TABLE
 
-    reader = spark.read.schema(schema or FEATURE_TABLE).option("header", "true").option("nullValue", "\u0000")
-    return reader.csv(path)
+    return spark.read.schema(schema or FEATURE_TABLE).options(**CSV_FORM, multiLine="true", nullValue="\u0000").csv(path)
 
 
 def run_collector(
@@ -261,7 +259,7 @@ def run_collector(
 
     enriched = enriched_sample(polls, weather_responses, n).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_snapshots(enriched, snapshot_path)
+        write_files(snapshot_files(enriched), snapshot_path)
         write_feature_csv(feature_table(enriched), feature_path)
         return risk_summary(enriched).collect()
     finally:

@@ -59,23 +59,27 @@ def parse_polls(polls: DataFrame) -> DataFrame:
     return parsed.select("poll_id", "requested_at", "status_code", F.inline(F.array(F.struct("states_v", "poll_time", reason.alias("reason")))))
 
 
-def decode_position_polls(polls: DataFrame, fetch_time: Column | None = None, keep_empty: bool = False) -> DataFrame:
+def decode_position_polls(
+    polls: DataFrame, fetch_time: Column | None = None, keep_empty: bool = False, keep_request: bool = False
+) -> DataFrame:
     """One typed row per reported state of every decodable poll.
 
     Columns: poll_id, position, the 17 state fields (callsign cleaned),
     timestamp (the body's time) and fetch_time (the processing clock as
     zone-less ISO text unless another column is given).  With ``keep_empty`` a
-    poll with an empty states list gives one row without a position.
+    poll with an empty states list gives one row without a position, and with
+    ``keep_request`` each row keeps its poll's requested_at.
     """
+    poll = ["poll_id", "requested_at"] if keep_request else ["poll_id"]
     parsed = parse_polls(polls).where(F.col("reason").isNull())
     exploded = parsed.select(
-        "poll_id",
+        *poll,
         F.col("poll_time").alias("timestamp"),
         (F.posexplode_outer if keep_empty else F.posexplode)("states_v").alias("position", "state_v"),
     )
     # The state's element list once per state, then one typed read per field.
     elements = exploded.select(
-        "poll_id", "timestamp", "position",
+        *poll, "timestamp", "position",
         F.try_variant_get(F.col("state_v"), "$", "array<variant>").alias("_arr"),
     )
     cols = []
@@ -86,7 +90,7 @@ def decode_position_polls(polls: DataFrame, fetch_time: Column | None = None, ke
         cols.append(value.alias(name))
     clock = fetch_time if fetch_time is not None else F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
     return elements.select(
-        "poll_id",
+        *poll,
         F.col("position").cast("int").alias("position"),
         *cols,
         F.col("timestamp"),

@@ -60,13 +60,16 @@ def _message_columns(df: DataFrame) -> list[Column]:
     return cols
 
 
-def decode_flight_messages(messages: DataFrame, dedupe: bool = True, where: Column | None = None) -> DataFrame:
+def decode_flight_messages(
+    messages: DataFrame, dedupe: bool = True, where: Column | None = None, keep_valid_flag: bool = False
+) -> DataFrame:
     """Raw-topic messages -> typed flight columns, one row per message.
 
     Columns: partition, offset, arrival_time, key_text, the 19 flight keys,
     and event_time (the poll time ``timestamp`` as a timestamp).  ``where``
     filters on decoded columns *before* landed copies are collapsed (copies
     are identical, so the result is the same and less crosses the shuffle).
+    ``keep_valid_flag`` adds ``decodable`` as for the enriched topic.
     """
     staged = _parsed_stage(messages, FLIGHT_RECORD)
     fields = [typed_value(F.col("_p")[f.name], f.dataType).alias(f.name) for f in FLIGHT_RECORD.fields]
@@ -74,6 +77,7 @@ def decode_flight_messages(messages: DataFrame, dedupe: bool = True, where: Colu
         *_message_columns(staged),
         F.col("key").cast("string").alias("key_text"),
         *fields,
+        *([F.col("_p").isNotNull().alias("decodable")] if keep_valid_flag else []),
     ).withColumn("event_time", epoch_time("timestamp"))
     if where is not None:
         out = out.where(where)

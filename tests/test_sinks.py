@@ -28,9 +28,9 @@ def test_collector_writes_snapshots_and_features(spark, sf01):
     assert [r["record_count"] for r in summary] and sum(r["record_count"] for r in summary) <= n
     assert all(r["total"] == n for r in summary)
 
-    folders = sorted(p.name for p in Path(f"{out}/snapshots").iterdir() if p.name.startswith("snapshot="))
-    assert folders == sorted(f"snapshot={r['timestamp']}" for r in enriched.select("timestamp").distinct().collect())
-    lines = [json.loads(x) for p in Path(f"{out}/snapshots").rglob("*.json") for x in p.read_text().splitlines()]
+    files = sorted(Path(f"{out}/snapshots").iterdir())
+    assert [p.name for p in files] == sorted(f"enriched_flights_{r['timestamp']}.json" for r in enriched.select("timestamp").distinct().collect())
+    lines = [record for p in files for record in json.loads(p.read_text())]
     assert len(lines) == n
     assert all({"weather", "delay_assessment", "callsign"} <= set(r) for r in lines)
     assert all("wind_gusts" in r["weather"] for r in lines)
@@ -57,7 +57,7 @@ def test_states_and_rejected_rows_are_written(spark, sf01):
     polls = read_table(spark, sf01, "position_polls")
     collector.write_states(polls, f"{out}/states", f"{out}/rejected")
     states = jobs.decode_position_polls_job(spark, sf01)
-    lines = [json.loads(x) for p in Path(f"{out}/states").rglob("*.json") for x in p.read_text().splitlines()]
+    lines = [record for p in Path(f"{out}/states").iterdir() for record in json.loads(p.read_text())]
     assert len(lines) == states.count() and all("squawk" in r for r in lines)
     expected = jobs.quarantine_position_polls(spark, sf01)
     assert_same(rows(spark.read.parquet(f"{out}/rejected")), rows(expected), expected.columns)
