@@ -28,7 +28,7 @@ from aerorisk.llm.words import Words, alphabet, combine, mix, split_words, text_
 WORDS = alphabet()
 ROUNDS = 6
 
-RUNS = "anchor long, doc_id long, start int, windows array<long>"
+RUNS = "anchor long, doc_id long, start int, many int"
 KEPT = "doc_id long, n_words long, n_removed long, kept string"
 
 
@@ -80,11 +80,7 @@ def anchors(words: Words, width: int) -> np.ndarray:
 
 
 def runs(documents: DataFrame, width: int) -> DataFrame:
-    """Neighbouring windows with the same anchor, as one row with the first one's place and each one's hash.
-
-    Windows are equal if anchor and hash are. Different ones that share an
-    anchor are mistaken for each other with a chance of 2**-64.
-    """
+    """Neighbouring windows with the same anchor, as one row with the first one's place and their number."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,22 +93,43 @@ def runs(documents: DataFrame, width: int) -> DataFrame:
                     continue
                 name, text = name[starts], words.text_of[starts]
                 begins = np.flatnonzero(np.r_[True, (name[1:] != name[:-1]) | (text[1:] != text[:-1]) | (starts[1:] != starts[:-1] + 1)])
-                windows = combine(words.hashes, width)[starts].view(np.int64)
-                columns = [name[begins].view(np.int64), ids[at + text[begins]], (starts - words.first[text])[begins].astype(np.int32)]
-                grouped = pa.ListArray.from_arrays(pa.array(np.r_[begins, len(starts)], pa.int32()), pa.array(windows))
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), grouped], [c.split()[0] for c in RUNS.split(", ")])
+                many = np.diff(np.r_[begins, len(starts)])
+                columns = [name[begins].view(np.int64), ids[at + text[begins]], (starts - words.first[text])[begins].astype(np.int32), many.astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], [c.split()[0] for c in RUNS.split(", ")])
 
     return documents.select("doc_id", "text").mapInArrow(rows, RUNS)
 
 
+def windows_at(documents: DataFrame, places: DataFrame, width: int) -> DataFrame:
+    """(doc_id, start, window): the hash of each window at ``places`` (doc_id, starts, many)."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, data, bounds in text_slices(batch["text"]):
+                words = split_words(data, bounds, WORDS)
+                hashes, some, found = combine(words.hashes, width), batch.slice(at, len(bounds) - 1), []
+                for i, doc_id in enumerate(some["doc_id"].to_pylist()):
+                    first, many = some["starts"][i].values.to_numpy(), some["many"][i].values.to_numpy()
+                    start = np.repeat(first - np.r_[0, np.cumsum(many)[:-1]], many) + np.arange(many.sum())
+                    start = start[start <= words.counts[i] - width]
+                    found.append((np.full(len(start), doc_id), start, hashes[words.first[i] + start].view(np.int64)))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], ["doc_id", "start", "window"])
+
+    return documents.select("doc_id", "text").join(places, "doc_id").select("doc_id", "text", "starts", "many").mapInArrow(rows, "doc_id long, start long, window long")
+
+
 def repeated_windows(documents: DataFrame, width: int) -> DataFrame:
-    """(doc_id, starts): where windows stand whose words also occur in a document with a smaller doc_id."""
+    """(doc_id, starts): where windows stand whose words also occur in a document with a smaller doc_id.
+
+    Only the places of windows travel with the anchors. What the windows say is
+    read again, as hashes of 64 bits, where documents meet in an anchor.
+    """
     by_anchor = Window.partitionBy("anchor")
     met = runs(documents, width).withColumn("least", F.min("doc_id").over(by_anchor)).withColumn("most", F.max("doc_id").over(by_anchor)).where("least < most")
-    single = met.select("anchor", "doc_id", "start", F.posexplode("windows").alias("nth", "window"))
-    first = F.min("doc_id").over(Window.partitionBy("anchor", "window"))
-    repeats = single.withColumn("first", first).where("doc_id > first")
-    return repeats.groupBy("doc_id").agg(F.collect_list(F.col("start") + F.col("nth")).alias("starts"))
+    places = keep(met.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("many").alias("many")), "shared-anchors")
+    first = F.min("doc_id").over(Window.partitionBy("window"))
+    repeats = windows_at(documents, places, width).withColumn("first", first).where("doc_id > first")
+    return repeats.groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
 
 
 def remove_repeats(documents: DataFrame, width: int = 13) -> DataFrame:
@@ -122,6 +139,8 @@ def remove_repeats(documents: DataFrame, width: int = 13) -> DataFrame:
     document with a smaller doc_id, as the texts were before any removal.
     Returns doc_id, n_words, n_removed and ``kept``, the other words joined by
     single spaces. Null texts have no words; texts shorter than a window stay.
+    Rows that share a doc_id are one document: what goes from one of them goes
+    from the same places of the others.
     """
     starts = keep(repeated_windows(documents, width), "repeats")
 
@@ -133,6 +152,7 @@ def remove_repeats(documents: DataFrame, width: int = 13) -> DataFrame:
                 gone = np.zeros(len(words) + 1, np.int64)
                 if found.is_valid:
                     at = np.unique(found.values.to_numpy())
+                    at = at[at <= len(words) - width]
                     gone[at] += 1
                     gone[at + width] -= 1
                 gone = np.cumsum(gone)[:-1] > 0
