@@ -64,15 +64,15 @@ def cut(documents: DataFrame, tokenizer_file: str, capacity: int, keep_ids: bool
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = chunk_tokenizer(definition.value).encode
-        end = np.array([END_OF_TEXT], "<u4").tobytes()
         for batch in batches:
             rows, doc_ids = [], batch["doc_id"].to_pylist()
             for first, data, bounds in text_slices(batch["text"]):
-                for doc_id, ids in zip(doc_ids[first:], encode([data[a:b].tobytes() for a, b in pairwise(bounds)]), strict=False):
-                    ids += end
-                    for k, at in enumerate(range(0, len(ids), 4 * capacity)):
-                        piece = ids[at : at + 4 * capacity]
-                        rows.append((doc_id, k, at // 4, len(piece) // 4, zlib.crc32(piece), *([np.frombuffer(piece, "<u4").astype(np.int64)] if keep_ids else [])))
+                ids, ends = encode(data, bounds)
+                ids = np.insert(ids, ends[1:], END_OF_TEXT).astype("<u4", copy=False)
+                for doc_id, (begin, end) in zip(doc_ids[first:], pairwise((ends + np.arange(len(ends))).tolist()), strict=False):
+                    for k, at in enumerate(range(begin, end, capacity)):
+                        piece = ids[at : min(at + capacity, end)]
+                        rows.append((doc_id, k, at - begin, len(piece), zlib.crc32(piece), *([piece.astype(np.int64)] if keep_ids else [])))
             kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
             columns = list(zip(*rows, strict=True)) or [[]] * (5 + keep_ids)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=False)], [f.split()[0] for f in schema.split(", ")])
