@@ -35,9 +35,10 @@ from aerorisk.llm.storage import keep
 from aerorisk.session import run_folder
 
 CAPTURES = "key string, page_id long, file string, place long, size long"
-DIRECTORY = "first_key string, last_key string, file string, place long, size long"
+DIRECTORY = "first_key string, last_key string, file string, place long, size long, held long"
 RECORDS = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
 LINES_PER_BLOCK = 1000
+BYTES_PER_TASK = 8 << 20  # of compressed records, read back together
 DATE = "1970-01-01T00:00:00Z"
 
 
@@ -160,7 +161,7 @@ def build_index(captures: DataFrame) -> str:
                 packed = zlib.compress("\n".join(k + "\t" + json.dumps(rest) for k, *rest in lines).encode(), wbits=31)
                 out.write(packed)
                 place += len(packed)
-                return lines[0][0], lines[-1][0], name, place - len(packed), len(packed)
+                return lines[0][0], lines[-1][0], name, place - len(packed), len(packed), sum(size for *_, size in lines)
 
             for batch in batches:
                 rows = []
@@ -219,5 +220,8 @@ def read_captures(wanted: DataFrame, directory: str) -> DataFrame:
                     rows, size = [], 0
             yield batch_of(rows, RECORDS)
 
+    # The wishes are far smaller than what they fetch, so the archives' size sets the number of tasks.
+    held = wanted.sparkSession.read.parquet(directory).agg(F.sum("held")).first()[0] or 0
+    host = F.reverse(F.split_part(F.split_part("url", F.lit("//"), F.lit(2)), F.lit("/"), F.lit(1)))
     keys = wanted.select("page_id", "url").distinct()
-    return keys.repartitionByRange(F.reverse(F.split_part(F.split_part("url", F.lit("//"), F.lit(2)), F.lit("/"), F.lit(1))), "url", "page_id").mapInArrow(read, RECORDS)
+    return keys.repartitionByRange(held // BYTES_PER_TASK + 1, host, "url", "page_id").mapInArrow(read, RECORDS)
