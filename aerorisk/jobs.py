@@ -168,6 +168,16 @@ def publish_enriched_topic(spark: SparkSession, root: str) -> DataFrame:
     return producer.publish_enriched_topic(_polls(spark, root), _responses(spark, root))
 
 
+def producer_run(spark: SparkSession, root: str) -> DataFrame:
+    """Publish every landed poll to tables of both topics; return the log of what each poll sent."""
+    return producer.run(_polls(spark, root), _responses(spark, root), run_folder(spark, "producer_run"))
+
+
+def message_field_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic and field: in how many messages it is filled, null, absent or a misfit."""
+    return audits.message_field_audit(read_table(spark, root, "flight_messages"), read_table(spark, root, "enriched_messages"))
+
+
 def weather_coverage_per_poll(spark: SparkSession, root: str) -> DataFrame:
     """Per poll: states, eligible states, and eligible states that found weather."""
     return audits.weather_coverage_per_poll(_polls(spark, root), _weather(spark, root))

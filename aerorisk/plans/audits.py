@@ -8,8 +8,11 @@ by time, never collected whole into one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerorisk.functions.risk import assess
 from aerorisk.functions.timeutil import epoch_time, utc_date, utc_date_of_epoch, utc_hour
@@ -21,7 +24,19 @@ from aerorisk.operators.keyed import pick_by_key
 from aerorisk.operators.segments import bucketed as _bucketed
 from aerorisk.operators.segments import flight_segments as _segments
 from aerorisk.sources.polls import decode_position_polls, parse_polls
-from aerorisk.sources.topics import ENRICHED_RECORDS_SQL, RAW_FLIGHTS_SQL
+from aerorisk.sources.schemas import ENRICHED_RECORD, FLIGHT_RECORD
+from aerorisk.sources.topics import (
+    ABSENT,
+    ENRICHED_COLUMNS,
+    ENRICHED_RECORDS_SQL,
+    ENRICHED_TOPIC,
+    FILLED,
+    FLIGHT_TOPIC,
+    MISFIT,
+    NULL_VALUE,
+    RAW_FLIGHTS_SQL,
+    field_classes,
+)
 
 ARRIVAL_ORDER = ["arrival_time", "partition", "offset"]
 
@@ -368,3 +383,25 @@ SELECT origin_country, altitude_category, count(*) AS reports,
 FROM ({FLIGHT_FEATURES_SQL})
 GROUP BY ALL
 """
+
+
+def message_field_audit(flights: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Per topic and field: in how many messages it is filled, null, absent or of a type that does not fit.
+
+    Takes the landed topics. Messages that are not one JSON object are left
+    out. A field that no message has keeps its row, also in an empty topic.
+    """
+    topics = [
+        (FLIGHT_TOPIC, flights, FLIGHT_RECORD, FLIGHT_RECORD.fieldNames()),
+        (ENRICHED_TOPIC, enriched, ENRICHED_RECORD, [path for _, path in ENRICHED_COLUMNS]),
+    ]
+    return reduce(DataFrame.unionAll, [_field_counts(*topic) for topic in topics])
+
+
+def _field_counts(topic: str, messages: DataFrame, schema: T.StructType, paths: list[str]) -> DataFrame:
+    kinds = {"filled": FILLED, "null_value": NULL_VALUE, "absent": ABSENT, "misfit": MISFIT}
+    counts = [
+        F.struct(F.lit(path).alias("field"), F.count("*").alias("messages"), *[F.count_if(F.col("classes")[i] == kind).alias(name) for name, kind in kinds.items()])
+        for i, path in enumerate(paths)
+    ]
+    return field_classes(messages, schema, paths).agg(F.array(*counts).alias("fields")).select(F.lit(topic).alias("topic"), F.inline("fields"))

@@ -160,6 +160,29 @@ def quarantine_messages(*topics: DataFrame) -> DataFrame:
     return unique_messages(out, MESSAGE_KEY)
 
 
+ABSENT, NULL_VALUE, MISFIT, FILLED = range(4)
+
+
+def field_classes(messages: DataFrame, schema: T.StructType, paths: list[str]) -> DataFrame:
+    """How each field at ``paths`` came: ``classes``, one of the four above per path, for every decodable message.
+
+    A field is absent too when the object around it is missing, null or no
+    object. A misfit is a value that decoding turns into null. Any list fills a
+    list field, even if one of its elements makes decoding drop it.
+    """
+
+    def found(path: str) -> Column:
+        value, kind = F.col("_p"), schema
+        for part in path.split("."):
+            value, kind = value[part], kind[part].dataType
+        read = F.try_variant_get(value, "$", "array<variant>") if isinstance(kind, T.ArrayType) else typed_value(value, kind)
+        return F.when(value.isNull(), ABSENT).when(F.is_variant_null(value), NULL_VALUE).when(read.isNull(), MISFIT).otherwise(FILLED)
+
+    staged = _parsed_stage(messages, schema).where(F.col("_p").isNotNull())
+    # The smallest of the copies of a message, so that they count once and always alike.
+    return staged.select(*MESSAGE_KEY, F.array(*map(found, paths)).alias("classes")).groupBy(*MESSAGE_KEY).agg(F.min("classes").alias("classes"))
+
+
 def write_quarantine(path: str, *topics: DataFrame) -> None:
     """The rejected messages of the given landed topics as a table, split by topic."""
     quarantine_messages(*topics).write.partitionBy("topic").parquet(path)
