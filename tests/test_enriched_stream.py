@@ -81,3 +81,12 @@ def test_one_parse_a_message_and_times_out_of_range(spark, sf01):
     value = json.dumps({"icao24": "a", "timestamp": 1772409600000000}).encode()
     sent = spark.createDataFrame([(None, bytearray(value), "flight-data", 0, 0, None, 0)], TOPIC_ROW)
     assert [(r["timestamp"], r["event_time"]) for r in decode_flight_messages(sent).collect()] == [(1772409600000000, None)]
+
+
+def test_reports_are_not_broadcast_to_meet_their_weather(spark, sf01, capsys):
+    from aerorisk.sources import decode_weather_responses
+
+    intervals = weather_intervals(decode_weather_responses(read_table(spark, sf01, "weather_responses")))
+    streams.enriched_reports(read_table(spark, sf01, "flight_messages"), intervals).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
