@@ -222,13 +222,15 @@ def enriched_without_raw(records: DataFrame, raw: DataFrame) -> DataFrame:
     """Enriched records with no raw message of the same (icao24, timestamp).
 
     The raw side is reduced to its distinct keys (partial aggregation)
-    before the anti-join, so only keys cross the shuffle.
+    before the anti-join, so only keys cross the shuffle. The planner takes
+    decoded messages for far smaller than they are and would broadcast all
+    these keys; the hint has them sorted and merged instead.
     """
     keyed = records.where(F.col("icao24").isNotNull() & F.col("timestamp").isNotNull())
     raw_keys = raw.where(F.col("icao24").isNotNull() & F.col("timestamp").isNotNull()).select(
         "icao24", "timestamp"
     ).distinct()
-    return keyed.join(raw_keys, ["icao24", "timestamp"], "left_anti").select(
+    return keyed.join(raw_keys.hint("merge"), ["icao24", "timestamp"], "left_anti").select(
         "partition", "offset", "icao24", "timestamp", "arrival_time"
     )
 

@@ -25,3 +25,11 @@ def test_segments_split_at_gaps_across_buckets(spark):
     out = sorted((r["segment_no"], r["segment_start"], r["segment_end"], r["reports"])
                  for r in flight_segments(df, bucket_seconds=1000).collect())
     assert out == [(1, 0, 1200, 3), (2, 2401, 4801, 3)]
+
+
+def test_keys_of_raw_messages_are_not_broadcast(spark, sf01, capsys):
+    from aerorisk import jobs
+
+    jobs.enriched_without_raw(spark, sf01).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
